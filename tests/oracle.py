@@ -1,0 +1,63 @@
+"""Helpers that run a DuckDB statement over a folder of Parquet tables and compare results."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+
+TABLE_NAMES = (
+    "technicians", "customers", "sites", "equipment", "inspections", "incidents", "training_sessions",
+)
+
+
+def duck(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        path = Path(folder) / f"{name}.parquet"
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    rows = cur.fetchall()
+    con.close()
+    return cols, rows
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return round(v, 9)
+    if isinstance(v, Decimal):
+        return v.normalize() if v == v else v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return v
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def assert_same(spark_df, sql: str, folder: str, ordered: bool = False):
+    s_cols, s_rows = rows_of(spark_df)
+    d_cols, d_rows = duck(sql, folder)
+    assert s_cols == d_cols, (s_cols, d_cols)
+    s_rows = [tuple(_norm(v) for v in r) for r in s_rows]
+    d_rows = [tuple(_norm(v) for v in r) for r in d_rows]
+    if not ordered:
+        s_rows = sorted(s_rows, key=_key)
+        d_rows = sorted(d_rows, key=_key)
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    for a, b in zip(s_rows, d_rows):
+        assert a == b, (a, b)

@@ -1,0 +1,25 @@
+import pytest
+
+from fieldcheck import load_model
+from fieldcheck.operators import reports as R
+
+from oracle import assert_same
+
+CASES = [
+    ("compliance_by_region", lambda m: R.compliance_by_region(m), R.COMPLIANCE_BY_REGION_SQL, False),
+    ("overdue_equipment", lambda m: R.overdue_equipment(m), R.OVERDUE_EQUIPMENT_SQL, False),
+    ("technician_performance", lambda m: R.technician_performance(m), R.TECHNICIAN_PERFORMANCE_SQL, False),
+    ("incident_trends", lambda m: R.incident_trends(m), R.INCIDENT_TRENDS_SQL, False),
+    ("customer_risk_score", lambda m: R.customer_risk_score(m), R.CUSTOMER_RISK_SCORE_SQL, False),
+    ("training_summary", lambda m: R.training_summary(m), R.TRAINING_SUMMARY_SQL, False),
+    ("top_overdue_equipment", lambda m: R.top_overdue_equipment(m), R.TOP_OVERDUE_EQUIPMENT_SQL, True),
+    ("top_technicians", lambda m: R.top_technicians(m), R.TOP_TECHNICIANS_SQL, True),
+    ("top_risk_customers", lambda m: R.top_risk_customers(m), R.TOP_RISK_CUSTOMERS_SQL, True),
+]
+
+
+@pytest.mark.parametrize("name,build,sql,ordered", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_report_matches_sql(spark, request, which, name, build, sql, ordered):
+    folder = request.getfixturevalue(which)
+    assert_same(build(load_model(spark, folder)), sql, folder, ordered=ordered)
