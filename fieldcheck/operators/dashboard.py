@@ -144,3 +144,25 @@ FROM incidents GROUP BY 1, 2
 INCIDENTS_BY_SEVERITY_SQL = """
 SELECT Severity, CAST(count(*) AS BIGINT) AS IncidentCount FROM incidents GROUP BY 1
 """
+
+TOP_RISK_ACCOUNTS_SQL = """
+WITH e AS (
+    SELECT c.CustomerID, count(*) AS E, count_if(x.Status = 'Overdue') AS O
+    FROM equipment x LEFT JOIN sites s ON s.SiteID = x.SiteID LEFT JOIN customers c ON c.CustomerID = s.CustomerID
+    GROUP BY 1
+), i AS (
+    SELECT c.CustomerID, count(*) AS I
+    FROM incidents x LEFT JOIN sites s ON s.SiteID = x.SiteID LEFT JOIN customers c ON c.CustomerID = s.CustomerID
+    GROUP BY 1
+), r AS (
+    SELECT coalesce(e.CustomerID, i.CustomerID) AS CustomerID,
+           CASE WHEN coalesce(e.O, 0) = 0 AND coalesce(i.I, 0) = 0 THEN NULL
+                ELSE coalesce(60.0 * CAST(nullif(e.O, 0) AS DOUBLE) / e.E, 0.0)
+                     + coalesce(2.0 * CAST(nullif(i.I, 0) AS DOUBLE), 0.0) END AS RiskScore
+    FROM e FULL OUTER JOIN i ON e.CustomerID IS NOT DISTINCT FROM i.CustomerID
+)
+SELECT r.CustomerID, c.CustomerName, r.RiskScore
+FROM r JOIN customers c ON c.CustomerID = r.CustomerID
+ORDER BY r.RiskScore DESC NULLS LAST, r.CustomerID
+LIMIT 10
+"""

@@ -159,8 +159,10 @@ def _measures() -> dict[str, Measure]:
     compliant = F.nullif(F.col("eq_compliant"), F.lit(0))
     overdue = F.nullif(F.col("eq_overdue"), F.lit(0))
     incidents = F.nullif(F.col("inc_rows"), F.lit(0))
-    ratio = F.try_divide(overdue.cast("double"), F.col("eq_rows").cast("double"))
-    penalty = incidents.cast("double") * F.lit(5.0)
+    # 60 * overdue / items is the overdue share * 100 * 0.6, and 2 * incidents is (incidents * 5) * 0.4;
+    # each is written with a single rounding step.
+    share = F.try_divide(F.lit(60.0) * overdue.cast("double"), F.col("eq_rows").cast("double"))
+    penalty = F.lit(2.0) * incidents.cast("double")
     return {
         "compliance_rate": Measure(
             "ComplianceRate",
@@ -187,9 +189,8 @@ def _measures() -> dict[str, Measure]:
             (p["eq_rows"], p["eq_overdue"], p["inc_rows"]),
             # blank * x is blank; blank + number is that number; blank + blank is blank
             F.when(
-                (ratio.isNotNull()) | (penalty.isNotNull()),
-                F.coalesce(ratio * F.lit(100.0) * F.lit(0.6), F.lit(0.0))
-                + F.coalesce(penalty * F.lit(0.4), F.lit(0.0)),
+                share.isNotNull() | penalty.isNotNull(),
+                F.coalesce(share, F.lit(0.0)) + F.coalesce(penalty, F.lit(0.0)),
             ),
             status_sensitive=True,
         ),
@@ -314,7 +315,7 @@ WITH e AS (
 )
 SELECT coalesce(e.CustomerID, i.CustomerID) AS CustomerID,
        CASE WHEN coalesce(e.O, 0) = 0 AND coalesce(i.I, 0) = 0 THEN NULL
-            ELSE coalesce(CAST(nullif(e.O, 0) AS DOUBLE) / e.E * 100.0 * 0.6, 0.0)
-                 + coalesce(nullif(i.I, 0) * 5.0 * 0.4, 0.0) END AS RiskScore
+            ELSE coalesce(60.0 * CAST(nullif(e.O, 0) AS DOUBLE) / e.E, 0.0)
+                 + coalesce(2.0 * CAST(nullif(i.I, 0) AS DOUBLE), 0.0) END AS RiskScore
 FROM e FULL OUTER JOIN i ON e.CustomerID IS NOT DISTINCT FROM i.CustomerID
 """
