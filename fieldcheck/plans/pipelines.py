@@ -270,3 +270,22 @@ def quarantine_invalid_inspections(m: Model, location: str) -> DataFrame:
     return clean.withColumn("Reason", F.lit(None).cast("string")).unionByName(
         held.select(*INSPECTION_COLUMNS, "Reason")
     )
+
+
+VALIDATE_INSPECTIONS_SQL = """
+WITH e AS (SELECT DISTINCT EquipmentID FROM equipment WHERE EquipmentID IS NOT NULL),
+t AS (SELECT DISTINCT TechnicianID FROM technicians WHERE TechnicianID IS NOT NULL),
+x AS (SELECT i.*, row_number() OVER (PARTITION BY i.InspectionID ORDER BY i.LoggedAt) AS rn,
+             e.EquipmentID IS NULL AS ue, t.TechnicianID IS NULL AS ut
+      FROM inspections i
+      LEFT JOIN e ON e.EquipmentID = i.EquipmentID
+      LEFT JOIN t ON t.TechnicianID = i.TechnicianID)
+SELECT InspectionID, EquipmentID, TechnicianID, InspectionDate, Result, DeficienciesFound, Notes, LoggedAt,
+       CASE WHEN ue THEN 'unknown equipment'
+            WHEN ut THEN 'unknown technician'
+            WHEN Result IS NULL OR Result NOT IN ('Pass', 'Pass with Deficiency', 'Fail') THEN 'unknown result'
+            WHEN DeficienciesFound IS NULL THEN 'missing deficiencies'
+            WHEN length(Notes) > 500 THEN 'notes too long'
+            WHEN rn > 1 THEN 'repeated load' END AS Reason
+FROM x
+"""
