@@ -27,9 +27,13 @@ from .inspections import distinct_records
 from .reports import CUSTOMER_RISK_SCORE_SQL, customer_risk_score, equipment_counts_by_site, overdue_equipment, site_customers
 
 
-def _one_row_join(df: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (an equi-join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(single.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def _scalars(single: DataFrame):
+    """The one row of a global aggregate, fetched to the driver as literals for the next step.
+
+    Only a single aggregate row crosses to the driver; it replaces a join of every
+    row with a one-row table, which Spark would plan as a nested-loop join.
+    """
+    return single.first()
 
 
 def namesake_customers(m: Model) -> DataFrame:
@@ -278,8 +282,8 @@ def incident_rolling_quarter(m: Model) -> DataFrame:
     """Monthly incidents per industry with a rolling three-month total; empty months filled with 0.
 
     The calendar spans the first to the last month with a matched incident. Each
-    industry gets the whole calendar as an array it explodes, so the fill needs
-    no cross product of tables.
+    industry explodes the calendar from its two bounds, so the fill needs no
+    cross product of tables.
     """
     monthly = (
         m.incidents.where(F.col("SiteID").isNotNull())
@@ -289,11 +293,13 @@ def incident_rolling_quarter(m: Model) -> DataFrame:
         .groupBy("Industry", "_month")
         .agg(F.sum("n").alias("IncidentCount"))
     )
-    bounds = monthly.agg(F.min("_month").alias("_first"), F.max("_month").alias("_last"))
-    industries = monthly.groupBy("Industry").agg(F.count(F.lit(1)).alias("_k")).drop("_k")
-    calendar = _one_row_join(industries, bounds).select(
-        "Industry", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month")
-    )
+    bounds = _scalars(monthly.agg(F.min("_month").alias("first"), F.max("_month").alias("last")))
+    industries = monthly.select("Industry").distinct()
+    if bounds["first"] is None:
+        calendar = industries.withColumn("_month", F.lit(None).cast("date")).where(F.lit(False))
+    else:
+        months = F.sequence(F.lit(bounds["first"]), F.lit(bounds["last"]), F.expr("INTERVAL 1 MONTH"))
+        calendar = industries.select("Industry", F.explode(months).alias("_month"))
     w = Window.partitionBy("Industry").orderBy("_month").rowsBetween(-2, 0)
     filled = calendar.join(monthly, ["Industry", "_month"], "left").withColumn(
         "IncidentCount", F.coalesce(F.col("IncidentCount"), F.lit(0)).cast("long")
@@ -332,17 +338,20 @@ def deficiency_outlier_technicians(m: Model, min_inspections: int = 30, threshol
         "InspectionsCompleted",
         (F.col("TotalDeficienciesFound") / F.col("InspectionsCompleted")).alias("AvgDeficiencies"),
     )
-    stats = base.agg(
-        F.avg("AvgDeficiencies").alias("_mean"),
-        F.stddev_pop("AvgDeficiencies").alias("_sd"),
-        F.count(F.lit(1)).alias("_peers"),
+    stats = _scalars(
+        base.agg(
+            F.avg("AvgDeficiencies").alias("mean"),
+            F.stddev_pop("AvgDeficiencies").alias("sd"),
+            F.count(F.lit(1)).alias("peers"),
+        )
     )
-    scored = _one_row_join(base, stats).where((F.col("_sd") > 0) & (F.col("_peers") >= 2))
-    return scored.select(
+    if stats["peers"] < 2 or not stats["sd"]:
+        return base.withColumn("ZScore", F.lit(None).cast("double")).where(F.lit(False))
+    return base.select(
         "TechnicianID",
         "InspectionsCompleted",
         "AvgDeficiencies",
-        ((F.col("AvgDeficiencies") - F.col("_mean")) / F.col("_sd")).alias("ZScore"),
+        ((F.col("AvgDeficiencies") - F.lit(stats["mean"])) / F.lit(stats["sd"])).alias("ZScore"),
     ).where(F.col("ZScore") >= threshold)
 
 
