@@ -191,53 +191,74 @@ def _uniform(seed: int, key: F.Column) -> F.Column:
 
 
 def sample_inspections_for_audit(
-    m: Model, fraction: float = 0.01, seed: int = 20260630, bucket_rows: int = 1024
+    m: Model, fraction: float = 0.01, seed: int = 20260630, buckets: int = 4096, levels: int = 2
 ) -> DataFrame:
     """Exactly ``max(1, round_half_up(fraction * N))`` random distinct records per technician.
 
-    Every record gets a uniform value from a seeded hash; a technician's sample is
-    its k smallest values. To find them without sorting a whole technician in one
-    task, values are bucketed so that each bucket holds about ``bucket_rows``
-    records of that technician; bucket counts locate the bucket holding the k-th
-    value, and only that one bucket is ranked row by row.
+    Every record gets a uniform value from a seeded hash, and a technician's
+    sample is its k smallest values. To find them without sorting a technician's
+    records in one task, the unit interval is cut into ``buckets`` buckets per
+    technician; bucket counts (at most ``buckets`` rows per technician) show which
+    bucket holds the k-th value. Records below it are taken whole, and only that
+    bucket is cut again, ``levels`` times; the records left in the last boundary
+    bucket (about ``N / buckets ** levels`` per technician) are ranked row by row.
     """
     records = distinct_records(m.inspections, "TechnicianID", "InspectionDate", "Result").withColumn(
         "_u", _uniform(seed, F.col("InspectionID"))
     )
-    per_tech = records.groupBy("TechnicianID").agg(F.count(F.lit(1)).alias("_n"))
     scaled = (F.lit(int(round(fraction * 1_000_000))) * F.col("_n")).cast("long")
-    per_tech = per_tech.select(
+    need = records.groupBy("TechnicianID").agg(F.count(F.lit(1)).alias("_n")).select(
         "TechnicianID",
-        F.greatest(F.lit(1).cast("long"), half_up(scaled, F.lit(1_000_000), 0, 38).cast("long")).alias("_k"),
-        F.greatest(F.lit(1).cast("long"), F.ceil(F.col("_n") / F.lit(bucket_rows)).cast("long")).alias("_b"),
+        F.greatest(F.lit(1).cast("long"), half_up(scaled, F.lit(1_000_000), 0, 38).cast("long")).alias("_need"),
+        F.lit(0.0).alias("_lo"),
+        F.lit(1.0).alias("_width"),
     )
-    tagged = records.join(per_tech, "TechnicianID", "inner").withColumn(
-        "_bucket", F.floor(F.col("_u") * F.col("_b")).cast("long")
-    )
-    counts = tagged.groupBy("TechnicianID", "_bucket").agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
-    w = Window.partitionBy("TechnicianID").orderBy("_bucket")
-    cum = counts.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    boundary = (
-        cum.where(F.col("_upto") >= F.col("_k"))
-        .groupBy("TechnicianID")
-        .agg(F.min(F.struct("_bucket", "_upto", "_c", "_k")).alias("s"))
-        .select(
-            "TechnicianID",
-            F.col("s._bucket").alias("_edge"),
-            (F.col("s._k") - (F.col("s._upto") - F.col("s._c"))).alias("_take"),
+    cols = ["InspectionID", "TechnicianID", "InspectionDate", "Result"]
+    taken: list[DataFrame] = []
+    candidates = records
+    by_bucket = Window.partitionBy("TechnicianID").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(levels):
+        tagged = candidates.join(need, "TechnicianID", "inner").withColumn(
+            "_b",
+            F.least(
+                F.floor((F.col("_u") - F.col("_lo")) / F.col("_width") * F.lit(buckets)).cast("long"),
+                F.lit(buckets - 1).cast("long"),
+            ),
         )
+        counts = tagged.groupBy("TechnicianID", "_b").agg(
+            F.count(F.lit(1)).alias("_c"),
+            F.first("_need").alias("_need"),
+            F.first("_lo").alias("_lo"),
+            F.first("_width").alias("_width"),
+        )
+        edges = (
+            counts.withColumn("_upto", F.sum("_c").over(by_bucket))
+            .where(F.col("_upto") >= F.col("_need"))
+            .groupBy("TechnicianID")
+            .agg(F.min(F.struct("_b", "_upto", "_c", "_need", "_lo", "_width")).alias("e"))
+            .select(
+                "TechnicianID",
+                F.col("e._b").alias("_edge"),
+                (F.col("e._need") - (F.col("e._upto") - F.col("e._c"))).alias("_need"),
+                (F.col("e._lo") + F.col("e._b") * F.col("e._width") / F.lit(buckets)).alias("_lo"),
+                (F.col("e._width") / F.lit(buckets)).alias("_width"),
+            )
+        )
+        marked = tagged.drop("_need", "_lo", "_width").join(edges, "TechnicianID", "inner")
+        taken.append(marked.where(F.col("_b") < F.col("_edge")).select(*cols))
+        candidates = marked.where(F.col("_b") == F.col("_edge")).select(*cols, "_u")
+        need = edges.select("TechnicianID", "_need", "_lo", "_width")
+    rank = Window.partitionBy("TechnicianID").orderBy("_u", "InspectionID")
+    last = (
+        candidates.join(need.select("TechnicianID", "_need"), "TechnicianID", "inner")
+        .withColumn("_r", F.row_number().over(rank))
+        .where(F.col("_r") <= F.col("_need"))
+        .select(*cols)
     )
-    marked = tagged.join(boundary, "TechnicianID", "inner")
-    below = marked.where(F.col("_bucket") < F.col("_edge"))
-    edge_w = Window.partitionBy("TechnicianID").orderBy("_u", "InspectionID")
-    edge = (
-        marked.where(F.col("_bucket") == F.col("_edge"))
-        .withColumn("_r", F.row_number().over(edge_w))
-        .where(F.col("_r") <= F.col("_take"))
-        .drop("_r")
-    )
-    cols = ["InspectionID", "TechnicianID", "InspectionDate", "Result"]
-    return below.select(*cols).unionByName(edge.select(*cols))
+    out = last
+    for part in taken:
+        out = out.unionByName(part)
+    return out
 
 
 DEDUPE_INSPECTIONS_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -262,9 +263,13 @@ def quarantine_invalid_inspections(m: Model, location: str) -> DataFrame:
     Returns both stored tables together: every input row once, with its Reason.
     """
     spark = m.inspections.sparkSession
-    checked = validate_inspections(m)
-    publish(checked.where(F.col("Reason").isNull()).drop("Reason"), location, "inspections_clean")
-    publish(checked.where(F.col("Reason").isNotNull()), location, "inspections_quarantine")
+    # both tables come from one validation pass; a lost cached block is recomputed from lineage
+    checked = validate_inspections(m).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish(checked.where(F.col("Reason").isNull()).drop("Reason"), location, "inspections_clean")
+        publish(checked.where(F.col("Reason").isNotNull()), location, "inspections_quarantine")
+    finally:
+        checked.unpersist()
     clean = conform(read_published(spark, location, "inspections_clean"), INSPECTIONS)
     held = read_published(spark, location, "inspections_quarantine")
     return clean.withColumn("Reason", F.lit(None).cast("string")).unionByName(
