@@ -356,6 +356,66 @@ def deficiency_outlier_technicians(m: Model, min_inspections: int = 30, threshol
 
 
 
+AGE_BANDS = ((30, "0-30"), (90, "31-90"), (365, "91-365"))  # upper bound in days, label
+
+
+def overdue_aging_buckets(m: Model, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Overdue work list per customer region in days-overdue bands (0-30, 31-90, 91-365, over 365).
+
+    Items whose stored status is Overdue but whose due date is after ``as_of``
+    (possible with an earlier ``as_of``) fall in a 'not yet due' band.
+    """
+    days = F.col("DaysOverdue")
+    band = F.when(days < 0, F.lit("not yet due"))
+    for upper, label in AGE_BANDS:
+        band = band.when(days <= upper, F.lit(label))
+    band = band.otherwise(F.lit("over 365"))
+    return (
+        overdue_equipment(m, as_of)
+        .groupBy("Region", band.alias("AgeBand"))
+        .agg(F.count(F.lit(1)).alias("Items"), F.max("DaysOverdue").alias("OldestDaysOverdue"))
+    )
+
+
+def technician_region_mix(m: Model) -> DataFrame:
+    """Inspections per (technician region, customer region) pair, to see how far crews travel.
+
+    Inspections are first counted per technician and item, then matched to the
+    technician and, through the item's site, to the customer; rows without a
+    match on either side are left out.
+    """
+    pairs = m.inspections.groupBy("TechnicianID", "EquipmentID").agg(F.count(F.lit(1)).alias("n"))
+    techs = m.technicians.select("TechnicianID", F.col("Region").alias("TechnicianRegion"))
+    items = m.equipment.select("EquipmentID", "SiteID").join(
+        site_customers(m, "Region").select("SiteID", F.col("Region").alias("CustomerRegion")), "SiteID", "inner"
+    )
+    return (
+        pairs.join(techs, "TechnicianID", "inner")
+        .join(items, "EquipmentID", "inner")
+        .groupBy("TechnicianRegion", "CustomerRegion")
+        .agg(F.sum("n").cast("long").alias("Inspections"))
+    )
+
+
+OVERDUE_AGING_BUCKETS_SQL = """
+SELECT c.Region,
+       CASE WHEN d < 0 THEN 'not yet due' WHEN d <= 30 THEN '0-30' WHEN d <= 90 THEN '31-90'
+            WHEN d <= 365 THEN '91-365' ELSE 'over 365' END AS AgeBand,
+       CAST(count(*) AS BIGINT) AS Items, CAST(max(d) AS INTEGER) AS OldestDaysOverdue
+FROM (SELECT e.*, CAST(DATE '2026-06-30' - e.NextDueDate AS INTEGER) AS d FROM equipment e) e
+JOIN sites s ON s.SiteID = e.SiteID JOIN customers c ON c.CustomerID = s.CustomerID
+WHERE e.Status = 'Overdue'
+GROUP BY 1, 2
+"""
+
+TECHNICIAN_REGION_MIX_SQL = """
+SELECT t.Region AS TechnicianRegion, c.Region AS CustomerRegion, CAST(count(*) AS BIGINT) AS Inspections
+FROM inspections i JOIN technicians t ON t.TechnicianID = i.TechnicianID
+JOIN equipment e ON e.EquipmentID = i.EquipmentID JOIN sites s ON s.SiteID = e.SiteID
+JOIN customers c ON c.CustomerID = s.CustomerID
+GROUP BY 1, 2
+"""
+
 INCIDENTS_AT_OVERDUE_SITES_SQL = """
 WITH o AS (SELECT DISTINCT SiteID FROM equipment WHERE Status = 'Overdue'),
 i AS (SELECT SiteID, count(*) AS n FROM incidents GROUP BY 1),

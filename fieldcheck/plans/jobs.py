@@ -388,6 +388,16 @@ def top_risk_customers_per_region(spark: SparkSession, path: str, n: int = 3) ->
     return A.top_risk_customers_per_region(load_model(spark, path), n)
 
 
+def overdue_aging_buckets(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Overdue items per region in days-overdue bands."""
+    return A.overdue_aging_buckets(load_model(spark, path), as_of)
+
+
+def technician_region_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Inspections per technician region and customer region."""
+    return A.technician_region_mix(load_model(spark, path))
+
+
 # Jobs that store their results
 
 
