@@ -56,13 +56,16 @@ def days_overdue(equipment: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataF
     )
 
 
-def site_label(sites: DataFrame, customers: DataFrame) -> DataFrame:
-    """``<customer name> - <province> Site`` for each site whose customer exists; parts kept as stored."""
-    return sites.select("SiteID", "CustomerID", "Province").join(
+def site_label(sites: DataFrame, customers: DataFrame, place_col: str = "Province") -> DataFrame:
+    """``<customer name> - <place> Site`` for each site whose customer exists; parts kept as stored.
+
+    NULL when the name or the place is NULL.
+    """
+    return sites.select("SiteID", "CustomerID", F.col(place_col).alias("_place")).join(
         customers.select("CustomerID", "CustomerName"), "CustomerID", "inner"
     ).select(
         "SiteID",
-        F.concat(F.col("CustomerName"), F.lit(" - "), F.col("Province"), F.lit(" Site")).alias("SiteLabel"),
+        F.concat(F.col("CustomerName"), F.lit(" - "), F.col("_place"), F.lit(" Site")).alias("SiteLabel"),
     )
 
 

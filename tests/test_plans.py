@@ -73,3 +73,25 @@ def test_facts_are_aggregated_before_joining(spark, small_dir):
     first_join = text.index("Join")
     assert text.count("HashAggregate") >= 4
     assert text.rfind("HashAggregate", 0, first_join) != -1 or "HashAggregate" in text[first_join:]
+
+
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_results_do_not_depend_on_partition_count(spark, odd_dir, partitions):
+    from fieldcheck.operators import transforms as D
+
+    m = load_model(spark, odd_dir)
+    builders = {
+        "assign_ids": lambda: D.assign_ids(m.incidents, ["IncidentDate", "LoggedAt", "IncidentID"], partitions=partitions)
+        .select("IncidentID", "NewID"),
+        "customer_risk_score": lambda: R.customer_risk_score(m),
+        "dedupe_inspections": lambda: I.dedupe_inspections(m),
+        "sample_inspections_for_audit": lambda: I.sample_inspections_for_audit(m, 0.05),
+    }
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    baseline = {name: sorted(map(tuple, b().collect()), key=str) for name, b in builders.items()}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        for name, build in builders.items():
+            assert sorted(map(tuple, build().collect()), key=str) == baseline[name], name
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
