@@ -203,8 +203,11 @@ def sample_inspections_for_audit(
     bucket is cut again, ``levels`` times; the records left in the last boundary
     bucket (about ``N / buckets ** levels`` per technician) are ranked row by row.
     """
-    records = distinct_records(m.inspections, "TechnicianID", "InspectionDate", "Result").withColumn(
-        "_u", _uniform(seed, F.col("InspectionID"))
+    # every level reads the records again: store them once (narrow rows) instead of recomputing
+    records = (
+        distinct_records(m.inspections, "TechnicianID", "InspectionDate", "Result")
+        .withColumn("_u", _uniform(seed, F.col("InspectionID")))
+        .checkpoint(eager=True)
     )
     scaled = (F.lit(int(round(fraction * 1_000_000))) * F.col("_n")).cast("long")
     need = records.groupBy("TechnicianID").agg(F.count(F.lit(1)).alias("_n")).select(
