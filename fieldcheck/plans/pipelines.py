@@ -91,7 +91,7 @@ def daily_reporting_run(m: Model, location: str, as_of: DateLike = DEFAULT_AS_OF
     """Quality gate, then the six reports stored and exported as CSV; returns the five check rows.
 
     The check counts are stored with the run (``quality_checks``) so a reader can
-    judge the data behind the reports. Each run exports into its own folder and
+    weigh the data behind the reports. Each run exports into its own folder and
     publishes the export locations, so a rerun never mixes files of two runs.
     """
     spark = m.equipment.sparkSession

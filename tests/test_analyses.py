@@ -8,7 +8,7 @@ from fieldcheck.functions.exprs import normalise_name
 from fieldcheck.operators import analysis as A
 from fieldcheck.operators import inspections as I
 
-from oracle import assert_same, duck
+from sql_compare import assert_same, duck
 
 CASES = [
     ("dedupe_inspections", I.dedupe_inspections, I.DEDUPE_INSPECTIONS_SQL),

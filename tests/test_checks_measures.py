@@ -6,7 +6,7 @@ from fieldcheck.operators import measures as M
 from fieldcheck.operators import quality as Q
 from fieldcheck.operators import transforms as D
 
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     ("check_orphaned_equipment", Q.check_orphaned_equipment, Q.CHECK_ORPHANED_EQUIPMENT_SQL),

@@ -10,7 +10,7 @@ from fieldcheck.operators import graph as G
 from fieldcheck.operators import learning as L
 from fieldcheck.schema import TABLES
 
-from oracle import duck
+from sql_compare import duck
 
 
 def union_find(nodes, edges):

@@ -3,7 +3,7 @@ import pytest
 from fieldcheck import load_model
 from fieldcheck.operators import reports as R
 
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     ("compliance_by_region", lambda m: R.compliance_by_region(m), R.COMPLIANCE_BY_REGION_SQL, False),

@@ -16,7 +16,7 @@ from fieldcheck.sources import csv as C
 from fieldcheck.sources import store as S
 
 from fixture import fixture_rows, frames
-from oracle import assert_same
+from sql_compare import assert_same
 
 
 @pytest.fixture()
