@@ -96,19 +96,32 @@ def inspection_intervals(m: Model) -> DataFrame:
 
 
 def repeat_failures(m: Model) -> DataFrame:
-    """Neighbouring de-duplicated records of one item that both failed; three in a row give two rows."""
+    """Neighbouring de-duplicated records of one item that both failed; three in a row give two rows.
+
+    Records are ordered by date, LoggedAt and InspectionID. The ordering window
+    runs per item and day, and the record before the first one of a day is the
+    last record of the item's previous inspection day, found with a window over
+    the item's distinct days. No window partition is larger than one item's
+    records of one day or its number of inspection days.
+    """
     records = dedupe_inspections(m).select("EquipmentID", "InspectionID", "InspectionDate", "LoggedAt", "Result")
-    w = Window.partitionBy("EquipmentID").orderBy("InspectionDate", "LoggedAt", "InspectionID")
-    return (
-        records.withColumn("_prev_result", F.lag("Result").over(w))
-        .withColumn("FirstFailID", F.lag("InspectionID").over(w))
-        .where(is_status(F.col("Result"), FAIL) & is_status(F.col("_prev_result"), FAIL))
-        .select(
-            "EquipmentID",
-            "FirstFailID",
-            F.col("InspectionID").alias("SecondFailID"),
-            F.col("InspectionDate").alias("SecondFailDate"),
-        )
+    in_day = Window.partitionBy("EquipmentID", "InspectionDate").orderBy("LoggedAt", "InspectionID")
+    ordered = records.withColumn("_prev", F.lag(F.struct("InspectionID", "Result")).over(in_day))
+    days = records.groupBy("EquipmentID", "InspectionDate").agg(
+        F.max(F.struct("LoggedAt", "InspectionID", "Result")).alias("_last")
+    )
+    by_day = Window.partitionBy("EquipmentID").orderBy("InspectionDate")
+    carried = days.select(
+        "EquipmentID", "InspectionDate", F.lag(F.col("_last")).over(by_day).alias("_before")
+    )
+    joined = ordered.join(carried, ["EquipmentID", "InspectionDate"], "inner")
+    prev_id = F.coalesce(F.col("_prev.InspectionID"), F.col("_before.InspectionID"))
+    prev_result = F.when(F.col("_prev").isNotNull(), F.col("_prev.Result")).otherwise(F.col("_before.Result"))
+    return joined.where(is_status(F.col("Result"), FAIL) & is_status(prev_result, FAIL)).select(
+        "EquipmentID",
+        prev_id.alias("FirstFailID"),
+        F.col("InspectionID").alias("SecondFailID"),
+        F.col("InspectionDate").alias("SecondFailDate"),
     )
 
 
