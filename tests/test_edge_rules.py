@@ -155,3 +155,19 @@ def test_due_today_is_compliant(spark, as_of, expected):
     m = with_rows(spark)
     got = {r.EquipmentID: r.Status for r in D.compliance_status(m.equipment, as_of).collect()}
     assert sum(1 for k in (100, 101) if got[k] == "Overdue") == expected
+
+
+def test_measures_refuse_groupings_that_do_not_reach_the_fact(spark):
+    from fieldcheck.operators import measures as M
+
+    m = with_rows(spark)
+    with pytest.raises(ValueError):
+        M.compliance_rate(m, by=("technicians.Region",))
+    with pytest.raises(ValueError):
+        M.overdue_count(m, by=("customers.Nope",))
+    # a technician slicer restricts inspections only
+    both = M.evaluate_measures(
+        m, ["avg_deficiencies", "overdue_count"], by=(), filters={"technicians.TechnicianID": [2]}
+    ).first()
+    assert both.AvgDeficiencies == pytest.approx(0.5)
+    assert both.OverdueCount == 4

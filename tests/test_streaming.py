@@ -68,3 +68,15 @@ def test_incident_counts_split_late_reports(spark, odd_dir, where):
     assert bag(got) == bag(expected)
     late = spark.read.parquet(f"{where}/late")
     assert late.count() == inc.where(~ok).count() > 0
+
+
+def test_intake_keeps_records_that_arrive_out_of_order(spark, odd_dir, where):
+    ins = load_model(spark, odd_dir).inspections
+    months = months_of(ins)
+    # newest months land first, the oldest ones long after them
+    land(ins, f"{where}/feed", list(reversed(months[len(months) // 2:])))
+    S.run_inspection_intake(spark, f"{where}/feed", f"{where}/clean", f"{where}/ckpt", max_files_per_trigger=2)
+    land(ins, f"{where}/feed", months[: len(months) // 2])
+    S.run_inspection_intake(spark, f"{where}/feed", f"{where}/clean", f"{where}/ckpt", max_files_per_trigger=2)
+    got = S.read_clean_inspections(spark, f"{where}/clean")
+    assert bag(got) == bag(ins.distinct())
