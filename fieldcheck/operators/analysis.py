@@ -397,6 +397,49 @@ def technician_region_mix(m: Model) -> DataFrame:
     )
 
 
+def repeat_incident_sites(m: Model, within_days: int = 90) -> DataFrame:
+    """Incidents that follow an earlier incident at the same site within ``within_days`` days.
+
+    Incidents of a site are ordered by date, LoggedAt and IncidentID. As for
+    repeat failures, the ordering window runs per site and day, and the incident
+    before the first one of a day is the previous incident day's last, found with
+    a window over the site's distinct incident days. Orphaned sites are included.
+    """
+    rows = m.incidents.select("IncidentID", "SiteID", "IncidentDate", "LoggedAt", "Severity")
+    in_day = Window.partitionBy("SiteID", "IncidentDate").orderBy("LoggedAt", "IncidentID")
+    ordered = rows.withColumn("_prev", F.lag(F.struct("IncidentID", "IncidentDate", "Severity")).over(in_day))
+    days = rows.groupBy("SiteID", "IncidentDate").agg(
+        F.max(F.struct("LoggedAt", "IncidentID", "IncidentDate", "Severity")).alias("_last")
+    )
+    by_day = Window.partitionBy("SiteID").orderBy("IncidentDate")
+    carried = days.select("SiteID", "IncidentDate", F.lag("_last").over(by_day).alias("_before"))
+    joined = ordered.join(carried, ["SiteID", "IncidentDate"], "inner")
+    use_day = F.col("_prev").isNotNull()
+    prev_id = F.when(use_day, F.col("_prev.IncidentID")).otherwise(F.col("_before.IncidentID"))
+    prev_date = F.when(use_day, F.col("_prev.IncidentDate")).otherwise(F.col("_before.IncidentDate"))
+    prev_sev = F.when(use_day, F.col("_prev.Severity")).otherwise(F.col("_before.Severity"))
+    gap = F.datediff(F.col("IncidentDate"), prev_date)
+    return joined.where(prev_id.isNotNull() & (gap <= within_days)).select(
+        "SiteID",
+        "IncidentID",
+        "IncidentDate",
+        "Severity",
+        prev_id.alias("PreviousIncidentID"),
+        prev_sev.alias("PreviousSeverity"),
+        gap.alias("GapDays"),
+    )
+
+
+REPEAT_INCIDENT_SITES_SQL = """
+SELECT SiteID, IncidentID, IncidentDate, Severity, PreviousIncidentID, PreviousSeverity, GapDays
+FROM (SELECT SiteID, IncidentID, IncidentDate, Severity,
+             lag(IncidentID) OVER w AS PreviousIncidentID, lag(Severity) OVER w AS PreviousSeverity,
+             CAST(IncidentDate - lag(IncidentDate) OVER w AS INTEGER) AS GapDays
+      FROM incidents
+      WINDOW w AS (PARTITION BY SiteID ORDER BY IncidentDate, LoggedAt, IncidentID))
+WHERE PreviousIncidentID IS NOT NULL AND GapDays <= 90
+"""
+
 OVERDUE_AGING_BUCKETS_SQL = """
 SELECT c.Region,
        CASE WHEN d < 0 THEN 'not yet due' WHEN d <= 30 THEN '0-30' WHEN d <= 90 THEN '31-90'

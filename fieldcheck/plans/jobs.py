@@ -398,6 +398,11 @@ def technician_region_mix(spark: SparkSession, path: str) -> DataFrame:
     return A.technician_region_mix(load_model(spark, path))
 
 
+def repeat_incident_sites(spark: SparkSession, path: str, within_days: int = 90) -> DataFrame:
+    """Incidents following another at the same site within 90 days."""
+    return A.repeat_incident_sites(load_model(spark, path), within_days)
+
+
 # Jobs that store their results
 
 

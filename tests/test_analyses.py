@@ -31,6 +31,7 @@ CASES = [
     ("deficiency_outlier_technicians", A.deficiency_outlier_technicians, A.DEFICIENCY_OUTLIER_TECHNICIANS_SQL),
     ("overdue_aging_buckets", A.overdue_aging_buckets, A.OVERDUE_AGING_BUCKETS_SQL),
     ("technician_region_mix", A.technician_region_mix, A.TECHNICIAN_REGION_MIX_SQL),
+    ("repeat_incident_sites", A.repeat_incident_sites, A.REPEAT_INCIDENT_SITES_SQL),
 ]
 
 
