@@ -1,8 +1,6 @@
 import datetime as dt
 import os
-import tempfile
 import uuid
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
