@@ -430,6 +430,59 @@ def repeat_incident_sites(m: Model, within_days: int = 90) -> DataFrame:
     )
 
 
+def training_effect_on_incidents(m: Model, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Incidents per 100 sites in the year up to ``as_of``, for customers with and without training in that year.
+
+    Customers (with at least one site) are split per industry by whether any of
+    their training sessions falls in the year up to ``as_of``. Sites and incidents
+    are counted per customer first, so the two facts never meet row by row.
+    """
+    d = as_of_date(as_of)
+
+    def in_year(column: str) -> F.Column:
+        return (F.col(column) > F.date_sub(d, 365)) & (F.col(column) <= d)
+
+    trained = (
+        m.training_sessions.where(in_year("SessionDate")).select("CustomerID").distinct().withColumn("_t", F.lit(True))
+    )
+    site_map = m.sites.select("SiteID", "CustomerID").where(F.col("SiteID").isNotNull())
+    sites = site_map.groupBy("CustomerID").agg(F.count_distinct("SiteID").alias("_sites"))
+    incidents = (
+        m.incidents.where(in_year("IncidentDate"))
+        .groupBy("SiteID")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(site_map, "SiteID", "inner")
+        .groupBy("CustomerID")
+        .agg(F.sum("n").alias("_inc"))
+    )
+    per_customer = (
+        m.customers.select("CustomerID", "Industry")
+        .join(sites, "CustomerID", "inner")
+        .join(incidents, "CustomerID", "left")
+        .join(trained, "CustomerID", "left")
+    )
+    return per_customer.groupBy("Industry", F.coalesce(F.col("_t"), F.lit(False)).alias("Trained")).agg(
+        F.count(F.lit(1)).alias("Customers"),
+        F.sum("_sites").cast("long").alias("Sites"),
+        F.coalesce(F.sum("_inc"), F.lit(0)).cast("long").alias("Incidents"),
+    ).withColumn("IncidentsPer100Sites", F.lit(100.0) * F.col("Incidents") / F.col("Sites"))
+
+
+TRAINING_EFFECT_ON_INCIDENTS_SQL = """
+WITH t AS (SELECT DISTINCT CustomerID FROM training_sessions
+           WHERE SessionDate > DATE '2026-06-30' - INTERVAL 365 DAY AND SessionDate <= DATE '2026-06-30'),
+s AS (SELECT CustomerID, count(DISTINCT SiteID) AS n FROM sites GROUP BY 1),
+i AS (SELECT s.CustomerID, count(*) AS n FROM incidents x JOIN sites s ON s.SiteID = x.SiteID
+      WHERE x.IncidentDate > DATE '2026-06-30' - INTERVAL 365 DAY AND x.IncidentDate <= DATE '2026-06-30'
+      GROUP BY 1)
+SELECT c.Industry, t.CustomerID IS NOT NULL AS Trained, CAST(count(*) AS BIGINT) AS Customers,
+       CAST(sum(s.n) AS BIGINT) AS Sites, CAST(coalesce(sum(i.n), 0) AS BIGINT) AS Incidents,
+       100.0 * coalesce(sum(i.n), 0) / sum(s.n) AS IncidentsPer100Sites
+FROM customers c JOIN s ON s.CustomerID = c.CustomerID
+LEFT JOIN i ON i.CustomerID = c.CustomerID LEFT JOIN t ON t.CustomerID = c.CustomerID
+GROUP BY 1, 2
+"""
+
 REPEAT_INCIDENT_SITES_SQL = """
 SELECT SiteID, IncidentID, IncidentDate, Severity, PreviousIncidentID, PreviousSeverity, GapDays
 FROM (SELECT SiteID, IncidentID, IncidentDate, Severity,

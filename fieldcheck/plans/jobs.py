@@ -403,6 +403,11 @@ def repeat_incident_sites(spark: SparkSession, path: str, within_days: int = 90)
     return A.repeat_incident_sites(load_model(spark, path), within_days)
 
 
+def training_effect_on_incidents(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """Incident rate of customers with and without training in the past year, per industry."""
+    return A.training_effect_on_incidents(load_model(spark, path), as_of)
+
+
 # Jobs that store their results
 
 

@@ -32,6 +32,7 @@ CASES = [
     ("overdue_aging_buckets", A.overdue_aging_buckets, A.OVERDUE_AGING_BUCKETS_SQL),
     ("technician_region_mix", A.technician_region_mix, A.TECHNICIAN_REGION_MIX_SQL),
     ("repeat_incident_sites", A.repeat_incident_sites, A.REPEAT_INCIDENT_SITES_SQL),
+    ("training_effect_on_incidents", A.training_effect_on_incidents, A.TRAINING_EFFECT_ON_INCIDENTS_SQL),
 ]
 
 
