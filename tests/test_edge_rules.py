@@ -171,3 +171,22 @@ def test_measures_refuse_groupings_that_do_not_reach_the_fact(spark):
     ).first()
     assert both.AvgDeficiencies == pytest.approx(0.5)
     assert both.OverdueCount == 4
+
+
+def test_hot_keys_are_joined_apart_with_the_same_result(spark):
+    from pyspark.sql import functions as F
+
+    from fieldcheck.functions.joins import hot_keys, join_hot_keys_apart
+
+    # made-up fact: key 1 holds half the rows, key None some, others one each
+    fact = spark.createDataFrame(
+        [(1, i) for i in range(50)] + [(None, i) for i in range(5)] + [(k, 0) for k in range(2, 47)],
+        "k long, v long",
+    )
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 40)], "k long, name string")
+    assert hot_keys(fact, "k", 0.1) == [1]
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=str)
+        apart = sorted(map(tuple, join_hot_keys_apart(fact, dim, "k", how, 0.1).collect()), key=str)
+        assert apart == plain
+    assert join_hot_keys_apart(fact.where(F.lit(False)), dim, "k").count() == 0
