@@ -22,7 +22,7 @@ from ..functions.exprs import (
     status_for,
 )
 from ..model import Model
-from ..schema import DEFAULT_AS_OF, FAIL, OVERDUE
+from ..schema import DEFAULT_AS_OF, DEFAULT_CYCLE_DAYS, FAIL, OVERDUE
 from .inspections import distinct_records
 from .reports import CUSTOMER_RISK_SCORE_SQL, customer_risk_score, equipment_counts_by_site, overdue_equipment, site_customers
 
@@ -629,3 +629,123 @@ s AS (SELECT avg(a) AS mu, stddev_pop(a) AS sd, count(*) AS k FROM q)
 SELECT TechnicianID, CAST(n AS BIGINT) AS InspectionsCompleted, a AS AvgDeficiencies, (a - mu) / sd AS ZScore
 FROM q, s WHERE sd > 0 AND k >= 2 AND (a - mu) / sd >= 3
 """
+
+
+def overdue_trend(
+    m: Model, as_of: DateLike = DEFAULT_AS_OF, months: int = 24, cycle_days: int = DEFAULT_CYCLE_DAYS
+) -> DataFrame:
+    """Items and overdue items per customer region at each of the last ``months`` month-ends up to ``as_of``.
+
+    The status at a month-end M is rebuilt from the inspection history rather than
+    read from the stored status: an equipment row counts from its install date (or
+    its first inspection when the install date is missing); it is overdue at M when
+    its last inspection on or before M, or its install date when there is none, lies
+    more than ``cycle_days`` days before M.
+
+    Each item's history becomes overdue spans: from an anchor (install or inspection
+    day) plus ``cycle_days`` + 1 until the next inspection day. A span adds one at the
+    month-end on or after its start and removes one at the month-end on or after its
+    end, so the work is a few events per inspection day, summed per site and then per
+    region, and a running sum over each region's months. Inspection days are made
+    distinct per item first, so an item with very many records still yields one row
+    per day.
+    """
+    d = as_of_date(as_of)
+    last = F.date_sub(F.trunc(F.date_add(d, 1), "month"), 1)
+    first = F.last_day(F.add_months(last, -(int(months) - 1)))
+
+    days = (
+        m.inspections.where(F.col("EquipmentID").isNotNull() & F.col("InspectionDate").isNotNull())
+        .select("EquipmentID", F.col("InspectionDate").alias("_anchor"))
+        .distinct()
+    )
+    spans = days.select(
+        "EquipmentID",
+        "_anchor",
+        F.lead("_anchor").over(Window.partitionBy("EquipmentID").orderBy("_anchor")).alias("_until"),
+        F.min("_anchor").over(Window.partitionBy("EquipmentID")).alias("_first"),
+    )
+    items = (
+        m.equipment.select("EquipmentID", "SiteID", "InstallDate")
+        .join(spans.where(F.col("_anchor") == F.col("_first")).select("EquipmentID", "_first"), "EquipmentID", "left")
+        .withColumn("_present", F.coalesce("InstallDate", "_first"))
+        .where(F.col("_present").isNotNull())
+    )
+    after_cycle = int(cycle_days) + 1
+    overdue_spans = (
+        items.where(F.col("InstallDate").isNotNull()).select(
+            "SiteID", F.date_add("InstallDate", after_cycle).alias("_start"), F.col("_first").alias("_until")
+        )
+    ).unionByName(
+        spans.join(items.select("EquipmentID", "SiteID", "_present"), "EquipmentID", "inner").select(
+            "SiteID", F.greatest(F.date_add("_anchor", after_cycle), F.col("_present")).alias("_start"), "_until"
+        )
+    ).where(F.col("_until").isNull() | (F.col("_start") < F.col("_until")))
+
+    def event(month: F.Column, overdue: int, present: int) -> F.Column:
+        return F.struct(month.alias("MonthEnd"), F.lit(overdue).alias("_dov"), F.lit(present).alias("_dpr"))
+
+    events = overdue_spans.select(
+        "SiteID",
+        F.inline(
+            F.array(
+                event(F.last_day("_start"), 1, 0),
+                event(F.when(F.col("_until").isNotNull(), F.last_day("_until")), -1, 0),
+            )
+        ),
+    ).unionByName(items.select("SiteID", F.inline(F.array(event(F.last_day("_present"), 0, 1)))))
+    per_site = (
+        events.where(F.col("MonthEnd").isNotNull() & (F.col("MonthEnd") <= last))
+        .withColumn("MonthEnd", F.greatest("MonthEnd", first))
+        .groupBy("SiteID", "MonthEnd")
+        .agg(F.sum("_dov").alias("_dov"), F.sum("_dpr").alias("_dpr"))
+    )
+    per_region = (
+        per_site.join(site_customers(m, "Region").select("SiteID", "Region"), "SiteID", "inner")
+        .groupBy("Region", "MonthEnd")
+        .agg(F.sum("_dov").alias("_dov"), F.sum("_dpr").alias("_dpr"))
+    )
+    month_starts = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    calendar = (
+        per_region.select("Region")
+        .distinct()
+        .select("Region", F.explode(F.transform(month_starts, F.last_day)).alias("MonthEnd"))
+        .withColumn("_dov", F.lit(0).cast("long"))
+        .withColumn("_dpr", F.lit(0).cast("long"))
+    )
+    running = Window.partitionBy("Region").orderBy("MonthEnd").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        per_region.unionByName(calendar)
+        .groupBy("Region", "MonthEnd")
+        .agg(F.sum("_dov").alias("_dov"), F.sum("_dpr").alias("_dpr"))
+        .select(
+            "Region",
+            "MonthEnd",
+            F.sum("_dpr").over(running).cast("long").alias("Items"),
+            F.sum("_dov").over(running).cast("long").alias("OverdueItems"),
+        )
+        .withColumn("OverdueSharePct", pct(F.col("OverdueItems"), F.col("Items")))
+    )
+
+
+OVERDUE_TREND_SQL = """
+WITH cal AS (SELECT CAST(last_day(d) AS DATE) AS MonthEnd
+             FROM range(TIMESTAMP '2024-07-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH) t(d)),
+fi AS (SELECT EquipmentID, min(InspectionDate) AS fd FROM inspections GROUP BY 1),
+items AS (SELECT e.EquipmentID, e.InstallDate, coalesce(e.InstallDate, fi.fd) AS p, c.Region
+          FROM equipment e LEFT JOIN fi ON fi.EquipmentID = e.EquipmentID
+          JOIN sites s ON s.SiteID = e.SiteID JOIN customers c ON c.CustomerID = s.CustomerID
+          WHERE coalesce(e.InstallDate, fi.fd) <= DATE '2026-06-30'),
+st AS (SELECT it.Region, cal.MonthEnd, it.InstallDate,
+              (SELECT max(i.InspectionDate) FROM inspections i
+               WHERE i.EquipmentID = it.EquipmentID AND i.InspectionDate <= cal.MonthEnd) AS li
+       FROM items it JOIN cal ON it.p <= cal.MonthEnd),
+agg AS (SELECT Region, MonthEnd, count(*) AS n,
+               sum(CASE WHEN coalesce(li, InstallDate) + INTERVAL 365 DAY < MonthEnd THEN 1 ELSE 0 END) AS o
+        FROM st GROUP BY 1, 2)
+SELECT r.Region, cal.MonthEnd, CAST(coalesce(a.n, 0) AS BIGINT) AS Items, CAST(coalesce(a.o, 0) AS BIGINT) AS OverdueItems,
+       CASE WHEN coalesce(a.n, 0) = 0 THEN NULL
+            ELSE CAST(round(100.0 * coalesce(a.o, 0) / a.n, 1) AS DECIMAL(5, 1)) END AS OverdueSharePct
+FROM (SELECT DISTINCT Region FROM items) r CROSS JOIN cal
+LEFT JOIN agg a ON a.Region IS NOT DISTINCT FROM r.Region AND a.MonthEnd = cal.MonthEnd
+"""

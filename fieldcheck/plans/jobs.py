@@ -408,6 +408,11 @@ def training_effect_on_incidents(spark: SparkSession, path: str, as_of: DateLike
     return A.training_effect_on_incidents(load_model(spark, path), as_of)
 
 
+def overdue_trend(spark: SparkSession, path: str, as_of: DateLike = AS_OF, months: int = 24) -> DataFrame:
+    """Month-end item and overdue counts per region, rebuilt from the inspection history."""
+    return A.overdue_trend(load_model(spark, path), as_of, months)
+
+
 # Jobs that store their results
 
 

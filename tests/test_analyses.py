@@ -33,6 +33,7 @@ CASES = [
     ("technician_region_mix", A.technician_region_mix, A.TECHNICIAN_REGION_MIX_SQL),
     ("repeat_incident_sites", A.repeat_incident_sites, A.REPEAT_INCIDENT_SITES_SQL),
     ("training_effect_on_incidents", A.training_effect_on_incidents, A.TRAINING_EFFECT_ON_INCIDENTS_SQL),
+    ("overdue_trend", A.overdue_trend, A.OVERDUE_TREND_SQL),
 ]
 
 
