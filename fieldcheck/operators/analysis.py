@@ -648,12 +648,15 @@ def overdue_trend(
     end, so the work is a few events per inspection day, summed per site and then per
     region, and a running sum over each region's months. Inspection days are made
     distinct per item first, so an item with very many records still yields one row
-    per day.
+    per day. The inspections are read once: one window per item gives each day's next
+    day and the item's first day, and one join to the equipment rows (on the key the
+    window already partitions by) gives every event.
     """
     d = as_of_date(as_of)
     last = F.date_sub(F.trunc(F.date_add(d, 1), "month"), 1)
     first = F.last_day(F.add_months(last, -(int(months) - 1)))
 
+    item_days = Window.partitionBy("EquipmentID")
     days = (
         m.inspections.where(F.col("EquipmentID").isNotNull() & F.col("InspectionDate").isNotNull())
         .select("EquipmentID", F.col("InspectionDate").alias("_anchor"))
@@ -662,38 +665,43 @@ def overdue_trend(
     spans = days.select(
         "EquipmentID",
         "_anchor",
-        F.lead("_anchor").over(Window.partitionBy("EquipmentID").orderBy("_anchor")).alias("_until"),
-        F.min("_anchor").over(Window.partitionBy("EquipmentID")).alias("_first"),
+        F.lead("_anchor").over(item_days.orderBy("_anchor")).alias("_until"),
+        F.min("_anchor").over(item_days).alias("_first"),
     )
-    items = (
+    # One row per equipment row and inspection day (one row with no day when never inspected).
+    rows = (
         m.equipment.select("EquipmentID", "SiteID", "InstallDate")
-        .join(spans.where(F.col("_anchor") == F.col("_first")).select("EquipmentID", "_first"), "EquipmentID", "left")
+        .join(spans, "EquipmentID", "left")
         .withColumn("_present", F.coalesce("InstallDate", "_first"))
         .where(F.col("_present").isNotNull())
     )
+    opening = F.col("_anchor").isNull() | (F.col("_anchor") == F.col("_first"))
     after_cycle = int(cycle_days) + 1
-    overdue_spans = (
-        items.where(F.col("InstallDate").isNotNull()).select(
-            "SiteID", F.date_add("InstallDate", after_cycle).alias("_start"), F.col("_first").alias("_until")
-        )
-    ).unionByName(
-        spans.join(items.select("EquipmentID", "SiteID", "_present"), "EquipmentID", "inner").select(
-            "SiteID", F.greatest(F.date_add("_anchor", after_cycle), F.col("_present")).alias("_start"), "_until"
-        )
-    ).where(F.col("_until").isNull() | (F.col("_start") < F.col("_until")))
 
     def event(month: F.Column, overdue: int, present: int) -> F.Column:
         return F.struct(month.alias("MonthEnd"), F.lit(overdue).alias("_dov"), F.lit(present).alias("_dpr"))
 
-    events = overdue_spans.select(
+    def span(start: F.Column, until: F.Column, keep: F.Column) -> list[F.Column]:
+        kept = keep & (until.isNull() | (start < until))
+        return [
+            event(F.when(kept, F.last_day(start)), 1, 0),
+            event(F.when(kept & until.isNotNull(), F.last_day(until)), -1, 0),
+        ]
+
+    events = rows.select(
         "SiteID",
         F.inline(
             F.array(
-                event(F.last_day("_start"), 1, 0),
-                event(F.when(F.col("_until").isNotNull(), F.last_day("_until")), -1, 0),
+                *span(F.date_add("InstallDate", after_cycle), F.col("_first"), opening & F.col("InstallDate").isNotNull()),
+                *span(
+                    F.greatest(F.date_add("_anchor", after_cycle), F.col("_present")),
+                    F.col("_until"),
+                    F.col("_anchor").isNotNull(),
+                ),
+                event(F.when(opening, F.last_day("_present")), 0, 1),
             )
         ),
-    ).unionByName(items.select("SiteID", F.inline(F.array(event(F.last_day("_present"), 0, 1)))))
+    )
     per_site = (
         events.where(F.col("MonthEnd").isNotNull() & (F.col("MonthEnd") <= last))
         .withColumn("MonthEnd", F.greatest("MonthEnd", first))
@@ -706,16 +714,27 @@ def overdue_trend(
         .agg(F.sum("_dov").alias("_dov"), F.sum("_dpr").alias("_dpr"))
     )
     month_starts = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
-    calendar = (
-        per_region.select("Region")
-        .distinct()
-        .select("Region", F.explode(F.transform(month_starts, F.last_day)).alias("MonthEnd"))
-        .withColumn("_dov", F.lit(0).cast("long"))
-        .withColumn("_dpr", F.lit(0).cast("long"))
+    # Every month of the window with zero change, carried by each (small) per-region row so
+    # that months without events still appear, without computing the regions a second time.
+    calendar = F.transform(
+        month_starts,
+        lambda s: F.struct(
+            F.last_day(s).alias("MonthEnd"), F.lit(0).cast("long").alias("_dov"), F.lit(0).cast("long").alias("_dpr")
+        ),
     )
     running = Window.partitionBy("Region").orderBy("MonthEnd").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        per_region.unionByName(calendar)
+        per_region.select(
+            "Region",
+            F.inline(
+                F.concat(
+                    F.array(
+                        F.struct("MonthEnd", F.col("_dov").cast("long").alias("_dov"), F.col("_dpr").cast("long").alias("_dpr"))
+                    ),
+                    calendar,
+                )
+            ),
+        )
         .groupBy("Region", "MonthEnd")
         .agg(F.sum("_dov").alias("_dov"), F.sum("_dpr").alias("_dpr"))
         .select(
