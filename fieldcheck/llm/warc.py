@@ -106,15 +106,16 @@ def split_stream(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 def inflate(data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
     """Decompressed chunks of a gzip file of one or more members."""
-    while data:
+    at = 0
+    while at < len(data):
         stream = zlib.decompressobj(wbits=31)
         while not stream.eof:
-            chunk = stream.decompress(data, step)
-            if not chunk and not stream.eof and not stream.unconsumed_tail:
+            fed = data[at : at + step]
+            chunk = stream.decompress(fed, step)
+            at += len(fed) - len(stream.unused_data if stream.eof else stream.unconsumed_tail)
+            if not fed and not chunk and not stream.eof:
                 raise ValueError("the gzip stream is cut off")
-            data = stream.unconsumed_tail
             yield chunk
-        data = stream.unused_data
 
 
 def deflate(record: bytes) -> bytes:
@@ -187,30 +188,33 @@ def parse_record(record: bytes) -> tuple:
     )
 
 
-def read_archives(spark: SparkSession, target: str) -> DataFrame:
-    """The records of normalised archives, each inflated on its own from the place its index entry names."""
+def read_archives(spark: SparkSession, target: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The records of normalised archives: all in one pass, or those of the index rows ``wanted``, each on its own."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(f"{target}/archives")
         .select(F.regexp_extract("path", "archive=([^/]+)/", 1).alias("archive"), "content")
     )
-    index = (
-        spark.read.parquet(f"{target}/index")
-        .groupBy("archive")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("members"))
-    )
+    if wanted is None:
+        files = files.withColumn("members", F.lit(None).cast("array<struct<offset:long,length:long>>"))
+    else:
+        places = F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("members")
+        files = files.join(wanted.groupBy("archive").agg(places), "archive")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
         names = [c.split()[0] for c in RECORDS_SCHEMA.split(", ")]
         for batch in batches:
             for content, members in zip(batch["content"], batch["members"]):
-                data = memoryview(content.as_buffer())
-                rows, held = [], 0
-                for place in members.as_py():
-                    member = data[place["offset"] : place["offset"] + place["length"]]
-                    rows.append(parse_record(zlib.decompress(member, wbits=31)))
+                data, rows, held = content.as_buffer().to_pybytes(), [], 0
+                if members.is_valid:
+                    spans = ((p["offset"], p["offset"] + p["length"]) for p in members.as_py())
+                    found = (zlib.decompress(data[start:end], wbits=31) for start, end in spans)
+                else:
+                    found = split_stream(inflate(data))
+                for record in found:
+                    rows.append(parse_record(record))
                     held += rows[-1][5]
                     if held >= 4 << 20:
                         yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
@@ -218,7 +222,7 @@ def read_archives(spark: SparkSession, target: str) -> DataFrame:
                 if rows:
                     yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
 
-    return files.join(index, "archive").select("content", "members").mapInArrow(records, RECORDS_SCHEMA)
+    return files.select("content", "members").mapInArrow(records, RECORDS_SCHEMA)
 
 
 def archive_pages(pages: DataFrame, location: str) -> DataFrame:
