@@ -211,7 +211,7 @@ def training_views(page: str) -> list[tuple[list[list[str]], list[int]]]:
 
     Boilerplate also occurs outside the article without any mark, and inside it
     marked by its tag or only by a class name; articles also occur without a tag
-    that says so, and boilerplate may stand between any two paragraphs.
+    that says so, and text just like a paragraph of the story may stand next to it as boilerplate.
     """
     blocks = labelled_blocks(page)
     labels = [label for _, label in blocks]
@@ -225,8 +225,16 @@ def training_views(page: str) -> list[tuple[list[list[str]], list[int]]]:
     for mark in ("boilerplate tag", "boilerplate name"):
         views.append((change(inside, inside | {mark}, outside), labels + [0]))
         views.append((change(set(), {mark}, []), labels))
+        for article in (inside, set()):
+            twins = [
+                dataclasses.replace(b, inside=frozenset(article | own))
+                for b, label in blocks
+                for own in (set(), {mark})
+                if label
+            ]
+            views.append((features(twins), [1, 0] * (len(twins) // 2)))
     scattered = sorted(range(len(labels)), key=lambda k: zlib.crc32(blocks[k][0].text.encode("utf-8", "replace")))
-    views += [([page[k] for k in scattered], [truth[k] for k in scattered]) for page, truth in views[2:]]
+    views += [([page[k] for k in scattered], [truth[k] for k in scattered]) for page, truth in views[:2]]
     return views
 
 
