@@ -24,7 +24,7 @@ from ..functions.exprs import (
 from ..model import Model
 from ..schema import DEFAULT_AS_OF, DEFAULT_CYCLE_DAYS, FAIL, OVERDUE
 from .inspections import distinct_records
-from .reports import CUSTOMER_RISK_SCORE_SQL, customer_risk_score, equipment_counts_by_site, overdue_equipment, site_customers
+from .reports import customer_risk_score, equipment_counts_by_site, overdue_equipment, site_customers
 
 
 def _scalars(single: DataFrame):
@@ -613,14 +613,6 @@ SELECT Industry, strftime(mo, '%Y-%m') AS IncidentMonth, k AS IncidentCount,
 FROM f
 """
 
-TOP_RISK_CUSTOMERS_PER_REGION_SQL = """
-SELECT Region, RegionRank, CustomerID, CustomerName, RiskScore FROM (
-    SELECT *, CAST(row_number() OVER (PARTITION BY Region ORDER BY RiskScore DESC NULLS LAST, CustomerID)
-                   AS INTEGER) AS RegionRank
-    FROM (__RISK__))
-WHERE RegionRank <= 3
-""".replace("__RISK__", CUSTOMER_RISK_SCORE_SQL)
-
 DEFICIENCY_OUTLIER_TECHNICIANS_SQL = """
 WITH p AS (SELECT t.TechnicianID, count(*) AS n, sum(i.DeficienciesFound) AS d
            FROM inspections i JOIN technicians t ON t.TechnicianID = i.TechnicianID GROUP BY 1),

@@ -33,18 +33,16 @@ def technician_site_edges(m: Model) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Exact components of an undirected graph: ``(node, label)``, label = smallest node in the component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``. Runs until
-    no label changes (or ``max_rounds`` when given, for diagnostics only).
+    no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    rounds = 0
     while True:
-        rounds += 1
         offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -61,7 +59,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
             .count()
         )
         labels = jumped
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels
 
 

@@ -13,6 +13,8 @@ all rows.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,10 +224,11 @@ def sample_inspections_for_audit(
         .withColumn("_u", _uniform(seed, F.col("InspectionID")))
         .checkpoint(eager=True)
     )
-    scaled = (F.lit(int(round(fraction * 1_000_000))) * F.col("_n")).cast("long")
+    share = Fraction(fraction).limit_denominator(1_000_000)  # one third stays one third
+    scaled = F.lit(share.numerator).cast("long") * F.col("_n")
     need = records.groupBy("TechnicianID").agg(F.count(F.lit(1)).alias("_n")).select(
         "TechnicianID",
-        F.greatest(F.lit(1).cast("long"), half_up(scaled, F.lit(1_000_000), 0, 38).cast("long")).alias("_need"),
+        F.greatest(F.lit(1).cast("long"), half_up(scaled, F.lit(share.denominator), 0, 38).cast("long")).alias("_need"),
         F.lit(0.0).alias("_lo"),
         F.lit(1.0).alias("_width"),
     )

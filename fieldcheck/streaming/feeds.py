@@ -18,8 +18,7 @@ write through sinks that commit each micro-batch exactly once:
 De-duplication keys on InspectionID alone and keeps every key it has seen
 (state is spread over the shuffle partitions; the RocksDB state store keeps it
 on local disk), so a copy is recognised however late it arrives and no late
-record is ever dropped. Feeds known to deliver copies close together in
-LoggedAt can pass ``dedupe_horizon`` to bound that state with a watermark.
+record is ever dropped.
 
 The jobs run with ``availableNow`` by default: they take everything present,
 stop, and pick up new files on the next run. Pass ``continuous=True`` to keep
@@ -71,10 +70,8 @@ def _finish(query: StreamingQuery, continuous: bool) -> StreamingQuery:
     return query
 
 
-def unique_inspections(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+def unique_inspections(stream: DataFrame) -> DataFrame:
     """The stream without records already seen under the same InspectionID."""
-    if dedupe_horizon:
-        return stream.withWatermark("LoggedAt", dedupe_horizon).dropDuplicatesWithinWatermark(["InspectionID"])
     return stream.dropDuplicates(["InspectionID"])
 
 
@@ -83,14 +80,13 @@ def run_inspection_intake(
     source: str,
     clean_path: str,
     checkpoint: str,
-    dedupe_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
     continuous: bool = False,
     trigger_seconds: int = 60,
 ) -> StreamingQuery:
     """Append each newly logged inspection record once to the clean table at ``clean_path``."""
     _use_rocksdb(spark)
-    feed = unique_inspections(read_feed(spark, source, "inspections", max_files_per_trigger), dedupe_horizon)
+    feed = unique_inspections(read_feed(spark, source, "inspections", max_files_per_trigger))
     writer = feed.writeStream.format("parquet").option("path", clean_path).outputMode("append")
     return _finish(_start(writer, checkpoint, continuous, trigger_seconds), continuous)
 
@@ -105,7 +101,6 @@ def run_daily_inspection_counts(
     source: str,
     location: str,
     checkpoint: str,
-    dedupe_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
     continuous: bool = False,
     trigger_seconds: int = 60,
@@ -113,7 +108,7 @@ def run_daily_inspection_counts(
 ) -> StreamingQuery:
     """Keep ``<location>/<name>`` equal to distinct inspections per (InspectionDate, Result) seen so far."""
     _use_rocksdb(spark)
-    feed = unique_inspections(read_feed(spark, source, "inspections", max_files_per_trigger), dedupe_horizon)
+    feed = unique_inspections(read_feed(spark, source, "inspections", max_files_per_trigger))
     counts = feed.groupBy("InspectionDate", "Result").agg(F.count(F.lit(1)).alias("Inspections"))
 
     def store(batch: DataFrame, batch_id: int) -> None:

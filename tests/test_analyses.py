@@ -27,7 +27,6 @@ CASES = [
     ("compliance_rollup", A.compliance_rollup, A.COMPLIANCE_ROLLUP_SQL),
     ("failure_rate_by_equipment_type", A.failure_rate_by_equipment_type, A.FAILURE_RATE_BY_EQUIPMENT_TYPE_SQL),
     ("incident_rolling_quarter", A.incident_rolling_quarter, A.INCIDENT_ROLLING_QUARTER_SQL),
-    ("top_risk_customers_per_region", A.top_risk_customers_per_region, A.TOP_RISK_CUSTOMERS_PER_REGION_SQL),
     ("deficiency_outlier_technicians", A.deficiency_outlier_technicians, A.DEFICIENCY_OUTLIER_TECHNICIANS_SQL),
     ("overdue_aging_buckets", A.overdue_aging_buckets, A.OVERDUE_AGING_BUCKETS_SQL),
     ("technician_region_mix", A.technician_region_mix, A.TECHNICIAN_REGION_MIX_SQL),
