@@ -43,12 +43,13 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, shortest: int = 1, salts:
     hashed = keys.select(
         F.unhex(F.md5("key")).alias("line"), F.pmod(F.xxhash64("row_key"), F.lit(salts)).alias("salt"), "row_key", "position"
     )
-    stream = Window.partitionBy("line", "salt").orderBy("row_key", "position")
     path = workspace(spark, "line-occurrences")
-    hashed.repartitionByRange("line", "salt").withColumn(
+    hashed.write.parquet(f"{path}/hashes")  # ranges are found by a pass of its own, which must not split the texts again
+    stream = Window.partitionBy("line", "salt").orderBy("row_key", "position")
+    spark.read.parquet(f"{path}/hashes").repartitionByRange("line", "salt").withColumn(
         "first", ~F.lag("row_key").over(stream).eqNullSafe(F.col("row_key"))
-    ).write.parquet(path)
-    occurrences = spark.read.parquet(path)
+    ).write.parquet(f"{path}/sorted")
+    occurrences = spark.read.parquet(f"{path}/sorted")
 
     counts = occurrences.groupBy("line", "salt").agg(F.count_if("first").alias("docs"))
     total = F.sum("docs").over(Window.partitionBy("line"))
