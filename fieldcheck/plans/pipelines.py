@@ -35,6 +35,8 @@ REPORT_ORDER = {
     "customer_risk_score": ["CustomerID"],
     "training_summary": ["CustomerName", "Industry"],
 }
+#: Reports of which the size does not grow with the data, written as one file.
+SUMMARIES = ("compliance_by_region", "incident_trends")
 
 
 def _counts(spark: SparkSession, label: str, counts: list[tuple[str, int]]) -> DataFrame:
@@ -82,9 +84,9 @@ def register_report_views(spark: SparkSession, m: Model, as_of: DateLike = DEFAU
 
 
 def export_report_csv(m: Model, path: str, report: str = "compliance_by_region", as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
-    """Write a report as headed CSV in its stated order (one file) and return the file read back."""
+    """Write a report as headed CSV in its stated order and return it read back; summaries are one file."""
     df = R.build_report(m, report, as_of)
-    C.write_csv(df, path, order_by=REPORT_ORDER[report], single_file=True)
+    C.write_csv(df, path, order_by=REPORT_ORDER[report], single_file=report in SUMMARIES)
     return C.read_csv(df.sparkSession, path, df.schema)
 
 
@@ -104,7 +106,7 @@ def daily_reporting_run(m: Model, location: str, as_of: DateLike = DEFAULT_AS_OF
     for name in R.REPORTS:
         target = f"{location.rstrip('/')}/exports/run={run}/{name}"
         stored = read_published(spark, location, name)
-        C.write_csv(stored, target, order_by=REPORT_ORDER[name], single_file=False)
+        C.write_csv(stored, target, order_by=REPORT_ORDER[name], single_file=name in SUMMARIES)
         exported.append((name, target))
     schema = T.StructType([T.StructField("ReportName", T.StringType()), T.StructField("Path", T.StringType())])
     publish(spark.createDataFrame(exported, schema).withColumn("RunID", F.lit(run)), location, "exports")

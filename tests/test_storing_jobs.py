@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def bag(df):
 
 def test_csv_round_trip_keeps_odd_text(spark, where):
     # made-up customer names covering NULL, empty, blank, padded, quoted, multi-line and non-ASCII text
-    names = [None, "", "  ", " lead", "trail  ", 'say "hi", then', "two\nlines", "Østmore & Söhne", "O'Brien, Ltd"]
+    names = [None, "\\N", "", "  ", " lead", "trail  ", 'say "hi", then', "two\nlines", "Østmore & Söhne", "O'Brien, Ltd"]
     rows = [(i, n, "Retail", "North", "Annual") for i, n in enumerate(names)] + [(0, None, "Retail", "North", "Annual")]
     df = spark.createDataFrame(rows, TABLES["customers"].struct)
     C.write_csv(df, f"{where}/customers")
@@ -45,6 +46,43 @@ def test_csv_load_stops_on_bad_value(spark, where):
         C.read_csv_table(spark, f"{where}/equipment.csv", "equipment").collect()
 
 
+def csv_file(folder, header, *lines):
+    os.makedirs(folder)
+    with open(f"{folder}/part.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join([header, *lines]) + "\n")
+    return folder
+
+
+def test_csv_columns_are_found_by_name(spark, where):
+    # made-up rows: columns in another order, one that is not declared, and omitted ones
+    path = csv_file(f"{where}/a", "SiteID,IncidentID,Extra,Severity,IncidentDate,IncidentType,RootCause", '7,1,x,High,2026-03-29,"Near Miss",')
+    row = C.read_csv_table(spark, path, "incidents").first()
+    assert tuple(row) == (1, 7, dt.date(2026, 3, 29), "Near Miss", "High", None, None)
+    path = csv_file(f"{where}/b", "TechnicianID,EquipmentID,InspectionID,InspectionDate,Result", "3,2,1,2026-01-02,Pass")
+    row = C.read_csv_table(spark, path, "inspections").first()
+    assert tuple(row) == (1, 2, 3, dt.date(2026, 1, 2), "Pass", 0, None, None)
+    path = csv_file(f"{where}/c", "SiteID,SiteName", "1,Depot")
+    with pytest.raises(ValueError, match="CustomerID, Province"):
+        C.read_csv_table(spark, path, "sites")
+
+
+def test_bad_values_turn_into_null_only_on_request(spark):
+    row = ("1", "2", "Hose", "2024-13-45", None, "2025-01-01", "Compliant")  # made up, with an impossible date
+    df = spark.createDataFrame([row], ", ".join(f"{c} string" for c in TABLES["equipment"].column_names))
+    assert C.coerce_types(df, "equipment", lenient=True).first().InstallDate is None
+    with pytest.raises(Exception, match="InstallDate is no date: 2024-13-45"):
+        C.coerce_types(df, "equipment").collect()
+
+
+def test_csv_quotes_text_with_spaces_and_heads_empty_files(spark, where):
+    df = spark.createDataFrame([(2, "British Columbia"), (1, "Yukon"), (3, ""), (4, None)], "k long, v string")
+    C.write_csv(df, f"{where}/some", order_by=["k"], single_file=True)
+    C.write_csv(df.where("k > 9"), f"{where}/none")
+    read = lambda name: "".join(p.read_text() for p in sorted(Path(f"{where}/{name}").glob("part-*")))
+    assert read("some") == 'k,v\n1,Yukon\n2,"British Columbia"\n3,""\n4,\n'
+    assert read("none") == "k,v\n"
+
+
 def test_csv_round_trip_of_every_table(spark, odd_dir, where):
     m = load_model(spark, odd_dir)
     for name in TABLES:
@@ -111,7 +149,7 @@ def test_export_is_headed_and_ordered(spark, small_dir, where):
     back = P.export_report_csv(m, f"{where}/export")
     expected = R.compliance_by_region(m).orderBy("Region", "Industry").collect()
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in expected]
-    files = [f for f in os.listdir(f"{where}/export") if f.endswith(".csv")]
+    files = [f for f in os.listdir(f"{where}/export") if f.startswith("part-")]
     with open(os.path.join(f"{where}/export", files[0]), encoding="utf-8") as fh:
         assert fh.readline().strip() == ",".join(back.columns)
 
