@@ -28,14 +28,17 @@ def row_key(docs: DataFrame) -> Column:
     return F.unhex(F.md5(F.concat_ws("\n", docs["doc_id"].cast("string"), docs["text"])))
 
 
-def keep_bitmaps(docs: DataFrame, min_docs: int = 10, shortest: int = 1, salts: int = 64) -> DataFrame:
+def keep_bitmaps(
+    docs: DataFrame, min_docs: int = 10, shortest: int = 1, keep_one: bool = False, salts: int = 64
+) -> DataFrame:
     """Bitmaps of the lines that documents keep once those found in ``min_docs`` documents or more are dropped.
 
     Returns ``row_key`` and ``keep``, a map from a line's position divided by 64
     to 64 bits, one for each line that stays. Documents that lose nothing have no
     row, and stretches of 64 lines that lose nothing have no entry. Keys of fewer
     than ``shortest`` code points are never dropped. A line that many documents
-    share is counted in ``salts`` groups of documents.
+    share is counted in ``salts`` groups of documents. With ``keep_one``, the
+    document whose key has the smallest hash keeps the line.
     """
     spark = docs.sparkSession
     lines = docs.select(row_key(docs).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
@@ -51,10 +54,13 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, shortest: int = 1, salts:
     ).write.parquet(f"{path}/sorted")
     occurrences = spark.read.parquet(f"{path}/sorted")
 
-    counts = occurrences.groupBy("line", "salt").agg(F.count_if("first").alias("docs"))
-    total = F.sum("docs").over(Window.partitionBy("line"))
-    common = counts.select("line", "salt", total.alias("docs")).where(F.col("docs") >= min_docs)
-    dropped = occurrences.join(common.drop("docs"), ["line", "salt"])
+    owner = F.min(F.xxhash64("row_key")) if keep_one else F.lit(None)
+    counts = occurrences.groupBy("line", "salt").agg(F.count_if("first").alias("docs"), owner.alias("owner"))
+    whole = Window.partitionBy("line")
+    totals = counts.select("line", "salt", F.sum("docs").over(whole).alias("docs"), F.min("owner").over(whole).alias("owner"))
+    dropped = occurrences.join(totals.where(F.col("docs") >= min_docs).drop("docs"), ["line", "salt"])
+    if keep_one:
+        dropped = dropped.where(F.xxhash64("row_key") != F.col("owner"))
     return (
         dropped.groupBy("row_key", F.expr("position div 64").alias("word"))
         .agg(F.bitwise_not(F.bit_or(F.expr("shiftleft(1L, position % 64)"))).alias("bits"))
@@ -63,16 +69,19 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, shortest: int = 1, salts:
     )
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, shortest: int = 1) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, shortest: int = 1, keep_one: bool = False) -> DataFrame:
     """``docs`` with its common lines removed from ``text``, and the columns ``n_lines`` and ``n_dropped``.
 
     Lines are compared without white space at their ends and case of ASCII
     letters. A null or empty text is one empty line, which stays. Rows with equal
-    id and text count as one document. All columns are kept; ``docs`` must not
-    have columns named ``n_lines``, ``n_dropped``, ``row_key`` or ``keep``.
+    id and text count as one document. With ``keep_one``, one document keeps each
+    common line, and one of a group of copies keeps all lines that only the group
+    has. All columns are kept; ``docs`` must not have columns named ``n_lines``,
+    ``n_dropped``, ``row_key`` or ``keep``.
     """
     texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    marked = texts.withColumn("row_key", row_key(texts)).join(keep_bitmaps(texts, min_docs, shortest), "row_key", "left")
+    bitmaps = keep_bitmaps(texts, min_docs, shortest, keep_one)
+    marked = texts.withColumn("row_key", row_key(texts)).join(bitmaps, "row_key", "left")
     split = marked.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
     kept = F.expr(
         "filter(split(text, '\\n'), (line, k) -> coalesce(getbit(keep[k div 64], cast(k % 64 as int)), 1) = 1)"

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldcheck.llm import (
     decontamination,
     html_extraction,
@@ -125,6 +126,16 @@ def test_common_lines_are_dropped(docs, texts, empty):
     assert line_dedup.drop_common_lines(empty).count() == 0
 
 
+def test_one_of_many_copies_passes_the_line_and_copy_stages_whole(spark):
+    copied = "\n".join(["***", sentence(1, 40), sentence(2, 30), "***", sentence(3, 50)])
+    rows = [(k, copied) for k in range(25)] + [(k, f"Shared line\n{sentence(k, 20)}") for k in range(25, 40)]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_chars long").repartition(3)
+    lines = corpus_pipeline.remove_common_lines(spark, docs, "")
+    kept = [r.text for r in corpus_pipeline.remove_near_copies(spark, lines, "").collect()]
+    assert kept.count(copied) == 1 and len(kept) == 16
+    assert sum("Shared line" in t for t in kept) == 1
+
+
 def test_benchmark_passages_are_located(spark, docs, texts, empty):
     long = texts[4][1].split()
     items = [(1, " ".join(long[100:140])), (2, "Word"), (3, None), (4, ""), (10, " ".join(long[120:150])), (5, "not there")]
