@@ -86,7 +86,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> list[int]:
     return np.concatenate(keys).view(np.int64).tolist() if keys else []
 
 
-def document_sets(docs: DataFrame, percent: int) -> DataFrame:
+def document_sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """Per row of ``docs``: size and id of its shingle set, and the set's keys unless an earlier row of the batch had it."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,7 @@ def document_sets(docs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             rows, seen = [], set()
             for doc, text_key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
-                found = shingles(text.as_py())
+                found = shingles(text.as_py(), width)
                 set_id = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
                 keys = [] if set_id in seen or not len(found) else part_keys(found, percent)
                 seen.add(set_id)
@@ -199,13 +199,13 @@ class SignatureTree:
                     self.parent[self.find(b)] = self.find(a)
 
 
-def link_blocks(members: DataFrame, percent: int) -> DataFrame:
+def link_blocks(members: DataFrame, percent: int, width: int) -> DataFrame:
     """Join the texts of each ``block`` of ``members`` (``block``, ``set_id``, ``text``): edges ``src``, ``dst`` between linked sets."""
 
     def link(table: pa.Table) -> pa.Table:
         texts = dict(zip(table["set_id"].to_pylist(), table["text"]))
         ids = list(texts)
-        tree = SignatureTree([shingles(t.as_py()) for t in texts.values()], percent)
+        tree = SignatureTree([shingles(t.as_py(), width) for t in texts.values()], percent)
         roots: dict[int, int] = {}
         edges = [(i, roots.setdefault(tree.root(k), i)) for k, i in enumerate(ids)]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*edges)], names=["src", "dst"])
@@ -213,7 +213,7 @@ def link_blocks(members: DataFrame, percent: int) -> DataFrame:
     return members.select("block", "set_id", "text").groupBy("block").applyInArrow(link, "src long, dst long")
 
 
-def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int, block_shingles: int) -> DataFrame:
     """Connected groups of different but similar sets: ``node`` (a set id) and ``label`` (the smallest of its group)."""
     spark = docs.sparkSession
     keys = sets.select("set_id", F.explode("keys").alias("key"))
@@ -242,7 +242,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, block_shingles:
     everywhere = F.when(F.col("set_id") == F.col("label"), F.sequence(F.lit(0), F.col("blocks") - 1))
     parts = F.explode(F.coalesce(everywhere, F.array("part")))
     edges = link_blocks(
-        members.select("label", "set_id", "text", parts.alias("p")).withColumn("block", F.struct("label", "p")), percent
+        members.select("label", "set_id", "text", parts.alias("p")).withColumn("block", F.struct("label", "p")), percent, width
     )
     found = workspace(spark, "similar-sets")
     edges.write.parquet(found)
@@ -262,13 +262,16 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, block_shingles:
     visiting = apart.select("label", "set_id", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("p"), F.col("part").alias("guest"))
     hosts = members.join(apart.select("label", F.col("part").alias("guest")).distinct(), "label")
     hosts = hosts.select("label", "set_id", "text", F.col("part").alias("p"), "guest")
-    more = link_blocks(visiting.unionByName(hosts).withColumn("block", F.struct("label", "p", "guest")), percent)
+    more = link_blocks(visiting.unionByName(hosts).withColumn("block", F.struct("label", "p", "guest")), percent, width)
     return connected_components(groups.select("node"), edges.unionByName(more))
 
 
-def similar_documents(docs: DataFrame, percent: int = 90, block_shingles: int = 4_000_000) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, percent: int = 90, width: int = 3, block_shingles: int = 4_000_000
+) -> DataFrame:
     """Group documents connected through pairs whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
+    A shingle is a run of ``width`` words.
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns per
     row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its
     group. A null or wordless text has no shingles and is only its own group.
@@ -277,9 +280,9 @@ def similar_documents(docs: DataFrame, percent: int = 90, block_shingles: int =
     """
     spark = docs.sparkSession
     path = workspace(spark, "shingle-sets")
-    document_sets(docs, percent).write.parquet(path)
+    document_sets(docs, percent, width).write.parquet(path)
     sets = spark.read.parquet(path)
-    linked = linked_sets(docs, sets, percent, block_shingles)
+    linked = linked_sets(docs, sets, percent, width, block_shingles)
     group = F.coalesce("label", "set_id").alias("group")
     rows = sets.join(linked, sets["set_id"] == linked["node"], "left").select("doc_id", "n_shingles", group)
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
@@ -288,9 +291,9 @@ def similar_documents(docs: DataFrame, percent: int = 90, block_shingles: int =
     )
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of near copies; rows without an id stay."""
-    groups = similar_documents(docs)
+    groups = similar_documents(docs, percent, width)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

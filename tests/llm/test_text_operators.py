@@ -188,25 +188,33 @@ def test_unigram_scores_and_a_distribution_over_words(docs, texts, empty):
     assert lm_scoring.score_documents(empty.withColumn("held_out", F.lit(False)))[0].count() == 0
 
 
-@pytest.mark.parametrize("block_shingles", [4_000_000, 600])
-def test_similar_documents_match_all_pairs(spark, block_shingles, empty):
+def test_copies_with_a_few_changed_words_are_removed(spark):
+    words = [f"w{k}" for k in range(200)]
+    changed = [f"new{k}" if k in (30, 70, 110, 150) else w for k, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[:150]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.remove_near_copies(spark, docs, "").orderBy("doc_id").collect()] == [1, 3]
+
+
+@pytest.mark.parametrize("block_shingles, percent, width", [(4_000_000, 90, 3), (600, 90, 3), (600, 80, 5)])
+def test_similar_documents_match_all_pairs(spark, block_shingles, percent, width, empty):
     base = [sentence(k, 200) + f" t{k}" for k in range(3)]
     rows = [None, "", "one", "one", "one two"]
     for k, text in enumerate(base):
         words = text.split()
         rows += [text, text.upper()] + [" ".join(words[:p] + [f"n{k}{p}"] + words[p + 1 :]) for p in range(5, 200, 13)]
         rows += [" ".join(words[: 200 - 4 * p]) for p in range(1, 9)]
-    sets = [frozenset(jaccard_join.shingles(t).tolist()) for t in rows]
+    sets = [frozenset(jaccard_join.shingles(t, width).tolist()) for t in rows]
     group = list(range(len(rows)))
     for _ in rows:
         for a, x in enumerate(sets):
             for b, y in enumerate(sets[:a]):
-                if x and 100 * len(x & y) >= 90 * len(x | y):
+                if x and 100 * len(x & y) >= percent * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
         if all(group[g] == g for g in group):
             break
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
-    found = jaccard_join.similar_documents(docs, block_shingles=block_shingles).orderBy("doc_id").collect()
+    found = jaccard_join.similar_documents(docs, percent, width, block_shingles).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
     assert jaccard_join.similar_documents(empty).count() == 0
 
