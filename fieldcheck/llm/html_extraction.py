@@ -45,6 +45,21 @@ BOILERPLATE_NAMES = frozenset(
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: An invented page to learn from where no other has an article.
+SAMPLE_PAGE = """<html><head><title>Walking the river path</title></head><body>
+<nav><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/about">About us</a></li></ul></nav>
+<div class="ad">Buy two pairs and save.</div>
+<article><h1>Walking the river path</h1>
+<p>The path along the river opened again in spring, after two years of repairs to the old stone walls.</p>
+<p>Walkers can now reach the mill without crossing the road.</p>
+<p>It was time.</p>
+<p>Many had waited for this day, and some came from far away to be among the first.</p>
+<p>Nobody got lost.</p>
+<h2>What to bring</h2><ul><li>Good shoes, as the lower part stays wet until June.</li><li>Water and a map.</li></ul>
+<p>The next section, which leads to the lake, should follow in autumn if the weather allows it.</p></article>
+<aside><h3>More stories</h3><ul><li><a href="/a">Ten quiet lakes</a></li><li><a href="/b">The mill at night</a></li></ul></aside>
+<footer><p>&copy; 2020 The publisher. All rights reserved.</p><a href="/privacy">Privacy</a></footer></body></html>"""
+
 
 @dataclasses.dataclass
 class Block:
@@ -239,10 +254,19 @@ def training_views(page: str) -> list[tuple[list[list[str]], list[int]]]:
 
 
 def train_field(pages: DataFrame, most: int = 60) -> BlockField:
-    """Fit the field on at most ``most`` pages whose markup has an article or main element, chosen by hash."""
-    marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)\b") & (F.length("html") < 20_000))
-    rows = marked.orderBy(F.xxhash64("html")).limit(most).collect()
-    return BlockField().fit([view for row in rows for view in training_views(row["html"])])
+    """Fit the field on at most ``most`` pages whose markup has an article or main element.
+
+    They are chosen by hash among those under 20,000 characters, which are quick
+    to learn from, and then by length among the others. If none of them has both
+    main text and boilerplate, the field learns from ``SAMPLE_PAGE``.
+    """
+    marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)\b"))
+    short_first = F.greatest(F.length("html"), F.lit(20_000))
+    rows = marked.orderBy(short_first, F.xxhash64("html")).limit(most).collect()
+    views = [view for row in rows for view in training_views(row["html"])]
+    if views:
+        return BlockField().fit(views)
+    return BlockField().fit(training_views(SAMPLE_PAGE), rounds=50)  # a single page takes more rounds to learn from
 
 
 def main_text(page: str | None, field: BlockField) -> str:

@@ -238,6 +238,16 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert texts[3:] == ["", ""]
 
 
+@pytest.mark.parametrize("tag, extra", [("article", "<!--" + "x" * 20_000 + "-->"), ("div", "")])
+def test_main_text_without_short_marked_pages_to_learn_from(spark, tag, extra):
+    rows = [(k, PAGE.format(ad="ad", tag=tag, n=k, extra=extra)) for k in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    found = html_extraction.extract_main_text(pages, html_extraction.train_field(pages)).orderBy("page_id").collect()
+    for k, row in enumerate(found):
+        assert row.main_text.endswith(f"Short.\nLast paragraph, which ends the story number {k}.")
+        assert "News" not in row.main_text and "owner" not in row.main_text
+
+
 def test_text_statistics_and_learned_rules(spark, docs, texts, empty):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     expected = Counter()
