@@ -24,6 +24,28 @@ from .tokens import token_pieces
 SLOTS_SCHEMA = "pack_class int, first long, last long, copies long, base long"
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by Gauss-Jordan elimination.
+
+    Plain array arithmetic: the threads of linear-algebra routines can wait for
+    ever in a process that also hosts a Spark session.
+    """
+    size = len(matrix)
+    work = np.hstack([matrix.astype(float), np.eye(size)])
+    for k in range(size):
+        pivot = k + int(np.argmax(np.abs(work[k:, k])))
+        work[[k, pivot]] = work[[pivot, k]]
+        work[k] /= work[k, k]
+        factors = work[:, k].copy()
+        factors[k] = 0
+        work -= factors[:, None] * work[k]
+    return work[:, size:]
+
+
+def times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return (matrix * vector).sum(axis=1)
+
+
 def best_pattern(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> np.ndarray:
     """The multiset of sizes within ``capacity`` of the greatest total worth (unbounded knapsack), as counts."""
     best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -79,15 +101,15 @@ def cutting_stock(demand: dict[int, int], capacity: int, gap: float = 2e-3) -> l
     rounds, lowest, since = 0, np.inf, 0
     while since <= len(sizes):  # exchanges that gain nothing could go on for ever
         if rounds % 50 == 0:  # rank-one updates lose precision over time
-            inverse = np.linalg.inv(basis)
-            counts = inverse @ wanted
+            inverse = inverted(basis)
+            counts = times(inverse, wanted)
         rounds += 1
         since = 0 if counts.sum() < lowest - 1e-6 else since + 1
         lowest = min(lowest, counts.sum())
         worth = inverse.sum(axis=0)
         pattern = best_pattern(sizes, np.maximum(worth, 0), capacity)
-        change = inverse @ pattern
-        if worth @ pattern <= 1 + gap or not (change > 1e-9).any():
+        change = times(inverse, pattern)
+        if (worth * pattern).sum() <= 1 + gap or not (change > 1e-9).any():
             break
         steps = np.where(change > 1e-9, np.maximum(counts, 0) / np.maximum(change, 1e-9), np.inf)
         out = int(np.argmin(steps))
@@ -97,7 +119,7 @@ def cutting_stock(demand: dict[int, int], capacity: int, gap: float = 2e-3) -> l
         inverse[out] = row
         counts = counts - steps[out] * change
         counts[out] = steps[out]
-    counts = np.linalg.solve(basis, wanted)
+    counts = times(inverted(basis), wanted)
     whole = np.floor(np.maximum(counts, 0) + 1e-6).astype(np.int64)
     columns = basis.round().astype(np.int64)
     while ((over := columns @ whole - wanted.astype(np.int64)) > 0).any():

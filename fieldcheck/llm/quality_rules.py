@@ -116,7 +116,7 @@ def grow_rule(cells: LabelledCounts) -> list[int]:
         bad, good = cells.grow[inside].sum(axis=0)
         if not bad or not good:
             return rule
-        trial = cells.met[inside].T.astype(float) @ cells.grow[inside]
+        trial = cells.met[inside].T.astype(np.int64) @ cells.grow[inside].astype(np.int64)
         covered = np.maximum(trial, 1e-9)
         gain = trial[:, 0] * (np.log2(covered[:, 0] / covered.sum(axis=1)) - np.log2(bad / (bad + good)))
         best = int(np.argmax(gain))
