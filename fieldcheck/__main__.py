@@ -24,7 +24,7 @@ def available() -> dict[str, object]:
     return {
         name: fn
         for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if inspect.isfunction(fn) and list(inspect.signature(fn).parameters)[:2] == ["spark", "path"] and name != "load_model"
     }
 
 

@@ -16,7 +16,8 @@ Evaluation per fact table:
 3. apply the filters and re-aggregate the additive parts to ``by``.
 
 Measures over two facts stack the per-fact results and add them up per group,
-which matches NULL groups to each other. Values are unrounded doubles (counts stay
+which matches NULL groups to each other. A grouping that does not reach a fact
+table leaves its total on every row, as on the dashboard. Values are unrounded doubles (counts stay
 bigint), and an empty count is NULL, as a blank is on the dashboard.
 """
 
@@ -61,6 +62,11 @@ def ancestors(table: str) -> set[str]:
     return out
 
 
+def reaches(qualified: str, table: str) -> bool:
+    """Whether the column belongs to ``table`` or one above it, so that it can group and filter its rows."""
+    return split(qualified)[0] in {table} | ancestors(table)
+
+
 def alias(qualified: str) -> str:
     return qualified.replace(".", "__")
 
@@ -97,11 +103,7 @@ def evaluate_parts(
     m: Model, fact: str, parts: Sequence[Part], by: Sequence[str], filters: Filters
 ) -> DataFrame:
     """The parts over one fact table, grouped by ``by`` (columns named ``table__Column``)."""
-    reach = {fact} | ancestors(fact)
-    for q in by:
-        if split(q)[0] not in reach:
-            raise ValueError(f"{q} does not reach {fact}; it cannot group a measure over {fact}")
-    active = {q: list(v) for q, v in (filters or {}).items() if split(q)[0] in reach}
+    active = {q: list(v) for q, v in (filters or {}).items() if reaches(q, fact)}
     wanted = set(by) | set(active)
     local = sorted(q for q in wanted if split(q)[0] == fact)
     fks = [
@@ -135,6 +137,39 @@ def _combine(frames: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*values) if keys else stacked.agg(*values)
 
 
+def _with_totals(
+    m: Model, facts: Mapping[str, Mapping[str, Part]], by: Sequence[str], filters: Filters
+) -> DataFrame:
+    """The parts of all facts per group, where a fact that only some ``by`` columns reach repeats its values over the others.
+
+    The groups are those of the facts that all columns reach, and the values found
+    in the columns' own table.
+    """
+    reached = [f for f in facts if all(reaches(q, f) for q in by)]
+    frames = [evaluate_parts(m, f, list(facts[f].values()), by, filters) for f in reached]
+    own = next((split(q)[0] for q in by if all(reaches(other, split(q)[0]) for other in by)), None)
+    if own:
+        active = [q for q in filters or {} if reaches(q, own)]
+        values = dimension(m, own, {*by, *active})
+        for q in active:
+            values = values.where(F.col(alias(q)).isin(list(filters[q])))
+        frames.append(values.select(*map(alias, by)).distinct())
+    if not frames:
+        raise ValueError(f"no table of these measures links {' and '.join(by)}")
+    out = _combine(frames, by)
+    for fact in facts.keys() - set(reached):
+        shared = [q for q in by if reaches(q, fact)]
+        part = evaluate_parts(m, fact, list(facts[fact].values()), shared, filters)
+        if shared:
+            keyed = part.withColumnsRenamed({alias(q): f"_{alias(q)}" for q in shared})
+            match = reduce(Column.__and__, (F.col(alias(q)).eqNullSafe(F.col(f"_{alias(q)}")) for q in shared))
+            out = out.join(keyed, match, "left").drop(*(f"_{alias(q)}" for q in shared))
+        else:
+            totals = part.first()  # one row
+            out = out.withColumns({name: F.lit(totals[name]).cast(part.schema[name].dataType) for name in part.columns})
+    return out
+
+
 @dataclass(frozen=True)
 class Measure:
     name: str
@@ -214,7 +249,9 @@ def evaluate_measures(
 ) -> DataFrame:
     """Several measures side by side: the ``by`` columns (bare names) and one column per measure.
 
-    One row per group that holds a row of any fact the measures read.
+    One row per group that holds a row of any fact the measures read. Where a
+    grouping does not reach a fact, its total stands on every row, and every value
+    of the grouping has one.
     """
     defs = _measures()
     chosen = [defs[name] for name in measures]
@@ -225,8 +262,10 @@ def evaluate_measures(
     for meas in chosen:
         for part in meas.parts:
             facts.setdefault(part.fact, {})[part.name] = part
-    per_fact = [evaluate_parts(m, fact, list(parts.values()), by, filters) for fact, parts in facts.items()]
-    combined = _combine(per_fact, by)
+    if all(reaches(q, fact) for q in by for fact in facts):
+        combined = _combine([evaluate_parts(m, f, list(parts.values()), by, filters) for f, parts in facts.items()], by)
+    else:
+        combined = _with_totals(m, facts, by, filters)
     names = [split(q)[1] for q in by]
     labels = names if len(set(names)) == len(names) else [alias(q) for q in by]
     return combined.select(
@@ -266,6 +305,31 @@ def risk_score_measure(
     return evaluate_measures(m, ["risk_score_measure"], by, filters)
 
 
+def measures_by_region(
+    m: Model, measures: Sequence[str] = MEASURES, by: Sequence[str] = ("customers.Region",), filters: Filters = None
+) -> DataFrame:
+    """Several measures side by side, per customer region unless another grouping is given."""
+    return evaluate_measures(m, measures, by, filters)
+
+
+GROUPINGS = {
+    "Customer Region": "customers.Region",
+    "Customer Industry": "customers.Industry",
+    "Equipment Type": "equipment.EquipmentType",
+    "Technician Region": "technicians.Region",
+}
+
+
+def measures_across_groupings(m: Model, groupings: Mapping[str, str] = GROUPINGS) -> DataFrame:
+    """All five measures under each grouping, one row per value; groups without any measure are left out."""
+    frames = []
+    for label, column in groupings.items():
+        rows = evaluate_measures(m, MEASURES, [column])
+        value = F.col(split(column)[1]).alias("GroupValue")
+        frames.append(rows.select(F.lit(label).alias("Grouping"), value, *rows.columns[1:]).dropna("all", subset=rows.columns[1:]))
+    return reduce(DataFrame.unionByName, frames)
+
+
 _REGION_OF_EQUIPMENT = """
     SELECT e.*, c.Region AS CRegion, c.Industry AS CIndustry, c.CustomerID AS CCustomerID
     FROM equipment e
@@ -319,3 +383,41 @@ SELECT coalesce(e.CustomerID, i.CustomerID) AS CustomerID,
                  + coalesce(2.0 * CAST(nullif(i.I, 0) AS DOUBLE), 0.0) END AS RiskScore
 FROM e FULL OUTER JOIN i ON e.CustomerID IS NOT DISTINCT FROM i.CustomerID
 """
+
+MEASURES_ACROSS_GROUPINGS_SQL = """
+WITH c AS (SELECT s.SiteID, k.Region, k.Industry FROM sites s LEFT JOIN customers k ON k.CustomerID = s.CustomerID),
+e AS (SELECT q.*, c.Region, c.Industry FROM equipment q LEFT JOIN c ON c.SiteID = q.SiteID),
+n AS (SELECT i.DeficienciesFound, e.Region, e.Industry, e.EquipmentType, t.Region AS TechRegion
+      FROM inspections i LEFT JOIN e ON e.EquipmentID = i.EquipmentID
+      LEFT JOIN technicians t ON t.TechnicianID = i.TechnicianID),
+x AS (SELECT c.Region, c.Industry FROM incidents i LEFT JOIN c ON c.SiteID = i.SiteID),
+p AS (
+  SELECT 'Customer Region' AS g, Region AS v, count(*) AS e, count_if(Status = 'Compliant') AS c,
+         count_if(Status = 'Overdue') AS o, 0 AS n, NULL AS d, 0 AS i, 0 AS s FROM e GROUP BY ALL
+  UNION ALL SELECT 'Customer Industry', Industry, count(*), count_if(Status = 'Compliant'), count_if(Status = 'Overdue'), 0, NULL, 0, 0 FROM e GROUP BY ALL
+  UNION ALL SELECT 'Equipment Type', EquipmentType, count(*), count_if(Status = 'Compliant'), count_if(Status = 'Overdue'), 0, NULL, 0, 0 FROM e GROUP BY ALL
+  UNION ALL SELECT 'Customer Region', Region, 0, 0, 0, count(*), sum(DeficienciesFound), 0, 0 FROM n GROUP BY ALL
+  UNION ALL SELECT 'Customer Industry', Industry, 0, 0, 0, count(*), sum(DeficienciesFound), 0, 0 FROM n GROUP BY ALL
+  UNION ALL SELECT 'Equipment Type', EquipmentType, 0, 0, 0, count(*), sum(DeficienciesFound), 0, 0 FROM n GROUP BY ALL
+  UNION ALL SELECT 'Technician Region', TechRegion, 0, 0, 0, count(*), sum(DeficienciesFound), 0, 0 FROM n GROUP BY ALL
+  UNION ALL SELECT DISTINCT 'Technician Region', Region, 0, 0, 0, 0, NULL, 0, 0 FROM technicians
+  UNION ALL SELECT 'Customer Region', Region, 0, 0, 0, 0, NULL, count(*), 0 FROM x GROUP BY ALL
+  UNION ALL SELECT 'Customer Industry', Industry, 0, 0, 0, 0, NULL, count(*), 0 FROM x GROUP BY ALL
+  UNION ALL SELECT 'Customer Region', Region, 0, 0, 0, 0, NULL, 0, count(*) FROM c GROUP BY ALL
+  UNION ALL SELECT 'Customer Industry', Industry, 0, 0, 0, 0, NULL, 0, count(*) FROM c GROUP BY ALL),
+a AS (SELECT g, v, sum(e) AS e, sum(c) AS c, sum(o) AS o, sum(n) AS n, sum(d) AS d, sum(i) AS i, sum(s) AS s FROM p GROUP BY ALL),
+f AS (SELECT g, v, n, d,
+             CASE WHEN g = 'Technician Region' THEN (SELECT count(*) FROM e) ELSE e END AS e,
+             CASE WHEN g = 'Technician Region' THEN (SELECT count_if(Status = 'Compliant') FROM e) ELSE c END AS c,
+             CASE WHEN g = 'Technician Region' THEN (SELECT count_if(Status = 'Overdue') FROM e) ELSE o END AS o,
+             CASE WHEN g IN ('Technician Region', 'Equipment Type') THEN (SELECT count(*) FROM x) ELSE i END AS i,
+             CASE WHEN g IN ('Technician Region', 'Equipment Type') THEN (SELECT count(*) FROM c) ELSE s END AS s
+      FROM a),
+r AS (SELECT g AS Grouping, v AS GroupValue, CAST(nullif(c, 0) AS DOUBLE) / nullif(e, 0) AS ComplianceRate,
+             CAST(nullif(o, 0) AS BIGINT) AS OverdueCount, CAST(d AS DOUBLE) / nullif(n, 0) AS AvgDeficiencies,
+             100.0 * CAST(nullif(i, 0) AS DOUBLE) / nullif(s, 0) AS IncidentRate,
+             CASE WHEN coalesce(o, 0) = 0 AND coalesce(i, 0) = 0 THEN NULL
+                  ELSE coalesce(60.0 * CAST(nullif(o, 0) AS DOUBLE) / nullif(e, 0), 0.0) + 2.0 * coalesce(i, 0) END AS RiskScore
+      FROM f)
+SELECT * FROM r WHERE coalesce(ComplianceRate, OverdueCount, AvgDeficiencies, IncidentRate, RiskScore) IS NOT NULL
+"""

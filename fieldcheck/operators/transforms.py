@@ -108,6 +108,12 @@ def assign_ids(
     )
 
 
+def number_incidents(incidents: DataFrame, start: int = 1) -> DataFrame:
+    """Consecutive keys for incidents in order of date, logging time and ID."""
+    numbered = assign_ids(incidents.select("IncidentID", "IncidentDate", "LoggedAt"), ["IncidentDate", "LoggedAt", "IncidentID"], start=start)
+    return numbered.select("IncidentID", "NewID")
+
+
 def apply_defaults(df: DataFrame, table: str = "inspections") -> DataFrame:
     """Add declared defaults for columns a feed omits; an explicit NULL in a present column stays NULL.
 

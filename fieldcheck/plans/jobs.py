@@ -1,456 +1,156 @@
-"""One job per report, check, measure, dataset and analysis: ``job(spark, path, **parameters)``.
+"""Jobs over a folder of tables: ``job(spark, path, **parameters)``.
 
 ``path`` is a folder holding the seven tables as ``<table>.parquet``. Each job
-opens the tables it needs lazily and returns the result DataFrame; only the
-jobs that store results (materialising reports, the daily run, the dashboard
-refresh, the quarantine) run Spark actions themselves. Jobs that store take a
-``location``; without one they write to a new folder under the session's
-``spark.checkpoint.dir``.
+opens the tables it needs lazily and returns the result DataFrame. Jobs that store
+what they compute also take a ``location``; without one they write to a new folder
+under the session's ``spark.checkpoint.dir``. Parameters and results are those of
+the function that a job is made of.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.exprs import DateLike
 from ..model import load_model
-from ..operators import analysis as A
-from ..operators import dashboard as V
-from ..operators import graph as G
-from ..operators import inspections as I
-from ..operators import learning as L
-from ..operators import measures as M
-from ..operators import quality as Q
-from ..operators import reports as R
-from ..operators import transforms as D
-from ..schema import DEFAULT_AS_OF, DEFAULT_CYCLE_DAYS
+from ..operators import accounts, analysis, dashboard, graph, inspections, learning, measures, planning, quality
+from ..operators import reliability, reports, timeliness, transforms
 from ..sources.store import workspace
-from . import pipelines as P
+from . import integration, pipelines
 
-AS_OF = DEFAULT_AS_OF
+Job = Callable[..., DataFrame]
 
 
-# Reports and top lists
-
-
-def compliance_by_region(spark: SparkSession, path: str) -> DataFrame:
-    """Equipment totals, compliant and overdue counts and compliant share per customer region and industry."""
-    return R.compliance_by_region(load_model(spark, path))
-
-
-def overdue_equipment(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Work list of stored-overdue equipment with site, customer and days past due."""
-    return R.overdue_equipment(load_model(spark, path), as_of)
-
-
-def technician_performance(spark: SparkSession, path: str) -> DataFrame:
-    """Inspection volume, failures and deficiencies per technician."""
-    return R.technician_performance(load_model(spark, path))
-
-
-def incident_trends(spark: SparkSession, path: str) -> DataFrame:
-    """Incident counts per month, customer industry and severity."""
-    return R.incident_trends(load_model(spark, path))
-
+def _job(operator: Callable, run: Callable, parameters: list[inspect.Parameter]) -> Job:
+    """``run`` with the name and description of ``operator`` and the given parameters behind ``spark`` and ``path``."""
+    run.__name__ = run.__qualname__ = operator.__name__
+    run.__doc__ = operator.__doc__
+    first = [inspect.Parameter(n, inspect.Parameter.POSITIONAL_OR_KEYWORD) for n in ("spark", "path")]
+    run.__signature__ = inspect.Signature(first + parameters)
+    return run
 
-def customer_risk_score(spark: SparkSession, path: str) -> DataFrame:
-    """Overdue and total equipment, incidents and weighted risk score per customer."""
-    return R.customer_risk_score(load_model(spark, path))
 
+def _over_tables(operator: Callable, *tables: str) -> Job:
+    """``operator`` applied to the model of a folder, or to single ``tables`` of it."""
 
-def training_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Sessions, attendees and mean pass rate per customer name and industry."""
-    return R.training_summary(load_model(spark, path))
+    def run(spark: SparkSession, path: str, *args, **parameters) -> DataFrame:
+        m = load_model(spark, path)
+        return operator(*([m.table(t) for t in tables] or [m]), *args, **parameters)
 
+    return _job(operator, run, list(inspect.signature(operator).parameters.values())[len(tables) or 1 :])
 
-def top_overdue_equipment(spark: SparkSession, path: str, as_of: DateLike = AS_OF, n: int = 10) -> DataFrame:
-    """The overdue items furthest past due."""
-    return R.top_overdue_equipment(load_model(spark, path), as_of, n)
 
+def _storing(operator: Callable) -> Job:
+    """``operator``, which stores its results, applied to the model of a folder."""
 
-def top_technicians(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
-    """The technicians who completed the most inspections."""
-    return R.top_technicians(load_model(spark, path), n)
+    def run(spark: SparkSession, path: str, location: str | None = None, *args, **parameters) -> DataFrame:
+        place = location or workspace(spark, operator.__name__.replace("_", "-"))
+        return operator(load_model(spark, path), place, *args, **parameters)
 
+    given = list(inspect.signature(operator).parameters.values())[1:]
+    return _job(operator, run, [given[0].replace(default=None), *given[1:]])
 
-def top_risk_customers(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
-    """The customers with the highest risk score."""
-    return R.top_risk_customers(load_model(spark, path), n)
 
+# Reports and top lists
+compliance_by_region = _over_tables(reports.compliance_by_region)
+overdue_equipment = _over_tables(reports.overdue_equipment)
+technician_performance = _over_tables(reports.technician_performance)
+incident_trends = _over_tables(reports.incident_trends)
+customer_risk_score = _over_tables(reports.customer_risk_score)
+training_summary = _over_tables(reports.training_summary)
+top_overdue_equipment = _over_tables(reports.top_overdue_equipment)
+top_technicians = _over_tables(reports.top_technicians)
+top_risk_customers = _over_tables(reports.top_risk_customers)
 
 # Quality checks and audits
-
-
-def check_orphaned_equipment(spark: SparkSession, path: str) -> DataFrame:
-    """Count equipment whose site does not exist."""
-    return Q.check_orphaned_equipment(load_model(spark, path))
-
-
-def check_missing_names(spark: SparkSession, path: str) -> DataFrame:
-    """Count customers whose name is missing or blank."""
-    return Q.check_missing_names(load_model(spark, path))
-
-
-def check_duplicate_inspections(spark: SparkSession, path: str) -> DataFrame:
-    """Count groups of inspections sharing equipment, technician, date and result."""
-    return Q.check_duplicate_inspections(load_model(spark, path))
-
-
-def check_illogical_due_dates(spark: SparkSession, path: str) -> DataFrame:
-    """Count equipment due before it was installed."""
-    return Q.check_illogical_due_dates(load_model(spark, path))
-
-
-def check_invalid_technicians(spark: SparkSession, path: str) -> DataFrame:
-    """Count inspections naming a technician who does not exist."""
-    return Q.check_invalid_technicians(load_model(spark, path))
-
-
-def quality_suite(spark: SparkSession, path: str) -> DataFrame:
-    """The five checks as one five-row result."""
-    return Q.quality_suite(load_model(spark, path))
-
-
-def audit_primary_keys(spark: SparkSession, path: str) -> DataFrame:
-    """NULL and repeated primary keys per table."""
-    return Q.audit_primary_keys(load_model(spark, path))
-
-
-def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
-    """NULL and orphaned references per relationship."""
-    return Q.audit_foreign_keys(load_model(spark, path))
-
-
-def audit_required_columns(spark: SparkSession, path: str) -> DataFrame:
-    """NULLs in every required column."""
-    return Q.audit_required_columns(load_model(spark, path))
-
-
-def audit_text_lengths(spark: SparkSession, path: str) -> DataFrame:
-    """Text values longer than their declared width."""
-    return Q.audit_text_lengths(load_model(spark, path))
-
-
-def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Row count of each table."""
-    return Q.table_row_counts(load_model(spark, path))
-
+check_orphaned_equipment = _over_tables(quality.check_orphaned_equipment)
+check_missing_names = _over_tables(quality.check_missing_names)
+check_duplicate_inspections = _over_tables(quality.check_duplicate_inspections)
+check_illogical_due_dates = _over_tables(quality.check_illogical_due_dates)
+check_invalid_technicians = _over_tables(quality.check_invalid_technicians)
+quality_suite = _over_tables(quality.quality_suite)
+audit_primary_keys = _over_tables(quality.audit_primary_keys)
+audit_foreign_keys = _over_tables(quality.audit_foreign_keys)
+audit_required_columns = _over_tables(quality.audit_required_columns)
+audit_text_lengths = _over_tables(quality.audit_text_lengths)
+table_row_counts = _over_tables(quality.table_row_counts)
 
 # Measures and dashboard datasets
-
-
-def compliance_rate(spark: SparkSession, path: str) -> DataFrame:
-    """Share of compliant equipment per customer region."""
-    return M.compliance_rate(load_model(spark, path))
-
-
-def overdue_count(spark: SparkSession, path: str) -> DataFrame:
-    """Overdue equipment per customer region."""
-    return M.overdue_count(load_model(spark, path))
-
-
-def avg_deficiencies(spark: SparkSession, path: str) -> DataFrame:
-    """Mean deficiencies per inspection per technician."""
-    return M.avg_deficiencies(load_model(spark, path))
-
-
-def incident_rate_per_100_sites(spark: SparkSession, path: str) -> DataFrame:
-    """Incidents per hundred sites per customer industry."""
-    return M.incident_rate_per_100_sites(load_model(spark, path))
-
-
-def risk_score_measure(spark: SparkSession, path: str) -> DataFrame:
-    """Dashboard risk score per customer."""
-    return M.risk_score_measure(load_model(spark, path))
-
-
-def evaluate_measures(
-    spark: SparkSession,
-    path: str,
-    measures: Sequence[str] = M.MEASURES,
-    by: Sequence[str] = ("customers.Region",),
-    filters=None,
-) -> DataFrame:
-    """Several measures side by side under a grouping and slicers."""
-    return M.evaluate_measures(load_model(spark, path), measures, by, filters)
-
-
-def compliance_kpis(spark: SparkSession, path: str, industries: Sequence[str] | None = None) -> DataFrame:
-    """Compliance rate and overdue count, optionally for some industries."""
-    return V.compliance_kpis(load_model(spark, path), industries)
-
-
-def status_by_region(spark: SparkSession, path: str, industries: Sequence[str] | None = None) -> DataFrame:
-    """Compliant against overdue counts per customer region."""
-    return V.status_by_region(load_model(spark, path), industries)
-
-
-def technician_workload(spark: SparkSession, path: str) -> DataFrame:
-    """Inspections and mean deficiencies per technician."""
-    return V.technician_workload(load_model(spark, path))
-
-
-def technician_inspections(spark: SparkSession, path: str, technician_ids: Sequence[int] = (1,)) -> DataFrame:
-    """Drill-through to the inspections of chosen technicians."""
-    return V.technician_inspections(load_model(spark, path), technician_ids)
-
-
-def incidents_by_month_severity(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly incidents per severity."""
-    return V.incidents_by_month_severity(load_model(spark, path))
-
-
-def incidents_by_severity(spark: SparkSession, path: str) -> DataFrame:
-    """Incidents per severity."""
-    return V.incidents_by_severity(load_model(spark, path))
-
-
-def top_risk_accounts(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
-    """Customers ranked by the dashboard risk score."""
-    return V.top_risk_accounts(load_model(spark, path), n)
-
+compliance_rate = _over_tables(measures.compliance_rate)
+overdue_count = _over_tables(measures.overdue_count)
+avg_deficiencies = _over_tables(measures.avg_deficiencies)
+incident_rate_per_100_sites = _over_tables(measures.incident_rate_per_100_sites)
+risk_score_measure = _over_tables(measures.risk_score_measure)
+evaluate_measures = _over_tables(measures.measures_by_region)
+compliance_kpis = _over_tables(dashboard.compliance_kpis)
+status_by_region = _over_tables(dashboard.status_by_region)
+technician_workload = _over_tables(dashboard.technician_workload)
+technician_inspections = _over_tables(dashboard.technician_inspections)
+incidents_by_month_severity = _over_tables(dashboard.incidents_by_month_severity)
+incidents_by_severity = _over_tables(dashboard.incidents_by_severity)
+top_risk_accounts = _over_tables(dashboard.top_risk_accounts)
 
 # Derived columns and row edits
-
-
-def next_due_date(spark: SparkSession, path: str, cycle_days: int = DEFAULT_CYCLE_DAYS) -> DataFrame:
-    """Recomputed due date per item."""
-    return D.next_due_date(load_model(spark, path).equipment, cycle_days)
-
-
-def compliance_status(
-    spark: SparkSession, path: str, as_of: DateLike = AS_OF, cycle_days: int = DEFAULT_CYCLE_DAYS
-) -> DataFrame:
-    """Recomputed due date and status per item."""
-    return D.compliance_status(load_model(spark, path).equipment, as_of, cycle_days)
-
-
-def days_overdue(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Equipment with days past due."""
-    return D.days_overdue(load_model(spark, path).equipment, as_of)
-
-
-def site_label(spark: SparkSession, path: str) -> DataFrame:
-    """Display label per site."""
-    m = load_model(spark, path)
-    return D.site_label(m.sites, m.customers)
-
-
-def assign_ids(spark: SparkSession, path: str, start: int = 1) -> DataFrame:
-    """Consecutive keys for incidents in order of date, logging time and ID."""
-    incidents = load_model(spark, path).incidents
-    return D.assign_ids(incidents, ["IncidentDate", "LoggedAt", "IncidentID"], start=start).select(
-        "IncidentID", "NewID"
-    )
-
-
-def move_equipment_site(
-    spark: SparkSession, path: str, equipment_ids: Sequence[int] = (5,), new_site_id: int = 99999
-) -> DataFrame:
-    """Equipment with chosen items moved to another site."""
-    return D.move_equipment_site(load_model(spark, path).equipment, equipment_ids, new_site_id)
-
-
-def clone_inspection(spark: SparkSession, path: str, inspection_id: int = 1, new_id: int = 99999) -> DataFrame:
-    """Inspections with one record re-inserted under a new key."""
-    return D.clone_inspection(load_model(spark, path).inspections, inspection_id, new_id)
-
+next_due_date = _over_tables(transforms.next_due_date, "equipment")
+compliance_status = _over_tables(transforms.compliance_status, "equipment")
+days_overdue = _over_tables(transforms.days_overdue, "equipment")
+site_label = _over_tables(transforms.site_label, "sites", "customers")
+assign_ids = _over_tables(transforms.number_incidents, "incidents")
+move_equipment_site = _over_tables(transforms.move_equipment_site, "equipment")
+clone_inspection = _over_tables(transforms.clone_inspection, "inspections")
 
 # Analyses
-
-
-def namesake_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Customers sharing a normalised name with another CustomerID."""
-    return A.namesake_customers(load_model(spark, path))
-
-
-def incidents_at_overdue_sites(spark: SparkSession, path: str) -> DataFrame:
-    """Incident frequency at sites with and without overdue equipment."""
-    return A.incidents_at_overdue_sites(load_model(spark, path))
-
-
-def training_coverage_gaps(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Customers with equipment but no training in the past year."""
-    return A.training_coverage_gaps(load_model(spark, path), as_of)
-
-
-def stale_status_equipment(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Items whose stored due date or status breaks the rules."""
-    return A.stale_status_equipment(load_model(spark, path), as_of)
-
-
-def technician_territory_components(spark: SparkSession, path: str) -> DataFrame:
-    """Technicians grouped into territories connected through shared sites."""
-    return G.technician_territory_components(load_model(spark, path))
-
-
-def days_overdue_quantiles(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Approximate quantiles of days overdue per region."""
-    return A.days_overdue_quantiles(load_model(spark, path), as_of)
-
-
-def approx_distinct_inspected_equipment(spark: SparkSession, path: str) -> DataFrame:
-    """Estimated distinct items inspected per technician."""
-    return I.approx_distinct_inspected_equipment(load_model(spark, path))
-
-
-def technician_work_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Runs of consecutive working days per technician."""
-    return I.technician_work_sessions(load_model(spark, path))
-
-
-def sample_inspections_for_audit(
-    spark: SparkSession, path: str, fraction: float = 0.01, seed: int = 20260630
-) -> DataFrame:
-    """Random audit sample per technician, in proportion to volume."""
-    return I.sample_inspections_for_audit(load_model(spark, path), fraction, seed)
-
-
-def predict_inspection_failure(spark: SparkSession, path: str, split_date: str = "2026-01-01") -> DataFrame:
-    """Fail probability of each inspection from the split date on."""
-    return L.predict_inspection_failure(load_model(spark, path), split_date)
-
-
-def forecast_monthly_incidents(spark: SparkSession, path: str, horizon: int = 3) -> DataFrame:
-    """Incident forecast per industry for the coming months."""
-    return L.forecast_monthly_incidents(load_model(spark, path), horizon)
-
-
-def deficiency_outlier_technicians(spark: SparkSession, path: str) -> DataFrame:
-    """Technicians recording far more deficiencies than peers."""
-    return A.deficiency_outlier_technicians(load_model(spark, path))
-
-
-def dedupe_inspections(spark: SparkSession, path: str) -> DataFrame:
-    """One record per real inspection."""
-    return I.dedupe_inspections(load_model(spark, path))
-
-
-def latest_inspection_per_equipment(spark: SparkSession, path: str) -> DataFrame:
-    """Most recent inspection record per item."""
-    return I.latest_inspection_per_equipment(load_model(spark, path))
-
-
-def equipment_inspection_history(spark: SparkSession, path: str) -> DataFrame:
-    """Inspection counts, dates and latest result per item."""
-    return I.equipment_inspection_history(load_model(spark, path))
-
-
-def inspection_intervals(spark: SparkSession, path: str) -> DataFrame:
-    """Days between successive inspections of each item."""
-    return I.inspection_intervals(load_model(spark, path))
-
-
-def repeat_failures(spark: SparkSession, path: str) -> DataFrame:
-    """Items that failed two inspections in a row."""
-    return I.repeat_failures(load_model(spark, path))
-
-
-def upcoming_due_schedule(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Items falling due per month of the coming year, per region."""
-    return A.upcoming_due_schedule(load_model(spark, path), as_of)
-
-
-def site_compliance_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Per-site equipment, overdue, never-inspected and incident counts."""
-    return A.site_compliance_summary(load_model(spark, path))
-
-
-def customer_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    """One account view per customer."""
-    return A.customer_scorecard(load_model(spark, path))
-
-
-def compliance_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """Compliance counts with region subtotals and a grand total."""
-    return A.compliance_rollup(load_model(spark, path))
-
-
-def failure_rate_by_equipment_type(spark: SparkSession, path: str) -> DataFrame:
-    """Failure share per equipment type."""
-    return A.failure_rate_by_equipment_type(load_model(spark, path))
-
-
-def technician_monthly_activity(spark: SparkSession, path: str) -> DataFrame:
-    """Inspections per technician and month with running total and rank."""
-    return I.technician_monthly_activity(load_model(spark, path))
-
-
-def incident_rolling_quarter(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly incidents per industry with a rolling three-month total."""
-    return A.incident_rolling_quarter(load_model(spark, path))
-
-
-def top_risk_customers_per_region(spark: SparkSession, path: str, n: int = 3) -> DataFrame:
-    """Highest-risk customers within each region."""
-    return A.top_risk_customers_per_region(load_model(spark, path), n)
-
-
-def overdue_aging_buckets(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Overdue items per region in days-overdue bands."""
-    return A.overdue_aging_buckets(load_model(spark, path), as_of)
-
-
-def technician_region_mix(spark: SparkSession, path: str) -> DataFrame:
-    """Inspections per technician region and customer region."""
-    return A.technician_region_mix(load_model(spark, path))
-
-
-def repeat_incident_sites(spark: SparkSession, path: str, within_days: int = 90) -> DataFrame:
-    """Incidents following another at the same site within 90 days."""
-    return A.repeat_incident_sites(load_model(spark, path), within_days)
-
-
-def training_effect_on_incidents(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Incident rate of customers with and without training in the past year, per industry."""
-    return A.training_effect_on_incidents(load_model(spark, path), as_of)
-
-
-def overdue_trend(spark: SparkSession, path: str, as_of: DateLike = AS_OF, months: int = 24) -> DataFrame:
-    """Month-end item and overdue counts per region, rebuilt from the inspection history."""
-    return A.overdue_trend(load_model(spark, path), as_of, months)
-
+namesake_customers = _over_tables(analysis.namesake_customers)
+incidents_at_overdue_sites = _over_tables(analysis.incidents_at_overdue_sites)
+training_coverage_gaps = _over_tables(analysis.training_coverage_gaps)
+stale_status_equipment = _over_tables(analysis.stale_status_equipment)
+technician_territory_components = _over_tables(graph.technician_territory_components)
+days_overdue_quantiles = _over_tables(analysis.days_overdue_quantiles)
+approx_distinct_inspected_equipment = _over_tables(inspections.approx_distinct_inspected_equipment)
+technician_work_sessions = _over_tables(inspections.technician_work_sessions)
+sample_inspections_for_audit = _over_tables(inspections.sample_inspections_for_audit)
+predict_inspection_failure = _over_tables(learning.predict_inspection_failure)
+forecast_monthly_incidents = _over_tables(learning.forecast_monthly_incidents)
+deficiency_outlier_technicians = _over_tables(analysis.deficiency_outlier_technicians)
+dedupe_inspections = _over_tables(inspections.dedupe_inspections)
+latest_inspection_per_equipment = _over_tables(inspections.latest_inspection_per_equipment)
+equipment_inspection_history = _over_tables(inspections.equipment_inspection_history)
+inspection_intervals = _over_tables(inspections.inspection_intervals)
+repeat_failures = _over_tables(inspections.repeat_failures)
+upcoming_due_schedule = _over_tables(analysis.upcoming_due_schedule)
+site_compliance_summary = _over_tables(analysis.site_compliance_summary)
+customer_scorecard = _over_tables(analysis.customer_scorecard)
+compliance_rollup = _over_tables(analysis.compliance_rollup)
+failure_rate_by_equipment_type = _over_tables(analysis.failure_rate_by_equipment_type)
+technician_monthly_activity = _over_tables(inspections.technician_monthly_activity)
+incident_rolling_quarter = _over_tables(analysis.incident_rolling_quarter)
+top_risk_customers_per_region = _over_tables(analysis.top_risk_customers_per_region)
+overdue_aging_buckets = _over_tables(analysis.overdue_aging_buckets)
+technician_region_mix = _over_tables(analysis.technician_region_mix)
+repeat_incident_sites = _over_tables(analysis.repeat_incident_sites)
+training_effect_on_incidents = _over_tables(analysis.training_effect_on_incidents)
+overdue_trend = _over_tables(analysis.overdue_trend)
+failures_before_incidents = _over_tables(reliability.failures_before_incidents)
+failure_resolution_times = _over_tables(reliability.failure_resolution_times)
+equipment_survival_curve = _over_tables(reliability.equipment_survival_curve)
+technician_adjusted_failures = _over_tables(reliability.technician_adjusted_failures)
+build_failure_features = _over_tables(reliability.build_failure_features)
+deficiency_terms_by_equipment_type = _over_tables(reliability.deficiency_terms_by_equipment_type)
+technician_on_time_rate = _over_tables(timeliness.technician_on_time_rate)
+billable_site_visits = _over_tables(timeliness.billable_site_visits)
+estimate_unreported_incidents = _over_tables(timeliness.estimate_unreported_incidents)
+plan_overdue_visits = _over_tables(planning.plan_overdue_visits)
+schedule_due_inspections = _over_tables(planning.schedule_due_inspections)
+measures_across_groupings = _over_tables(measures.measures_across_groupings)
 
 # Jobs that store their results
-
-
-def quarantine_invalid_inspections(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
-    """Validate inspections; store clean and quarantined rows apart; return all rows with their reason."""
-    return P.quarantine_invalid_inspections(load_model(spark, path), location or workspace(spark, "quarantine"))
-
-
-def materialize_reports(spark: SparkSession, path: str, location: str | None = None, as_of: DateLike = AS_OF) -> DataFrame:
-    """Store the six reports; return the rows stored per report."""
-    return P.materialize_reports(load_model(spark, path), location or workspace(spark, "reports"), as_of)
-
-
-def register_report_views(spark: SparkSession, path: str, as_of: DateLike = AS_OF) -> DataFrame:
-    """Register the six reporting views; return the rows of each."""
-    return P.register_report_views(spark, load_model(spark, path), as_of)
-
-
-def export_report_csv(spark: SparkSession, path: str, target: str | None = None, as_of: DateLike = AS_OF) -> DataFrame:
-    """Export the compliance report as ordered CSV; return the file read back."""
-    out = target or workspace(spark, "exports") + "/compliance_by_region"
-    return P.export_report_csv(load_model(spark, path), out, "compliance_by_region", as_of)
-
-
-def daily_reporting_run(spark: SparkSession, path: str, location: str | None = None, as_of: DateLike = AS_OF) -> DataFrame:
-    """Quality gate, then store and export the six reports; return the check counts kept with the run."""
-    return P.daily_reporting_run(load_model(spark, path), location or workspace(spark, "daily"), as_of)
-
-
-def refresh_dashboard_datasets(
-    spark: SparkSession, path: str, location: str | None = None, as_of: DateLike = AS_OF
-) -> DataFrame:
-    """Store every dashboard dataset; return the rows written per dataset."""
-    return P.refresh_dashboard_datasets(load_model(spark, path), location or workspace(spark, "dashboard"), as_of)
-
-
-def merge_inspections_into_equipment(
-    spark: SparkSession, path: str, location: str, as_of: DateLike = AS_OF, cycle_days: int = DEFAULT_CYCLE_DAYS
-) -> DataFrame:
-    """Fold the inspections under ``path`` into the equipment table stored at ``location``."""
-    return P.merge_inspections_into_equipment(spark, location, load_model(spark, path).inspections, as_of, cycle_days)
+quarantine_invalid_inspections = _storing(pipelines.quarantine_invalid_inspections)
+materialize_reports = _storing(pipelines.materialize_reports)
+daily_reporting_run = _storing(pipelines.daily_reporting_run)
+refresh_dashboard_datasets = _storing(pipelines.refresh_dashboard_datasets)
+merge_duplicate_accounts = _storing(integration.merge_duplicate_accounts)
+publish_consistent_tables = _storing(integration.publish_consistent_tables)
+export_report_csv = _storing(pipelines.export_report_csv)
+register_report_views = pipelines.register_report_views

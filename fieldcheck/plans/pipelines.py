@@ -9,6 +9,7 @@ what it stored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,11 @@ from ..operators import dashboard as V
 from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators.inspections import INSPECTION_COLUMNS
+from ..operators.report_views import REPORT_VIEWS, create_report_views
 from ..operators.transforms import days_overdue, with_compliance_status
 from ..schema import DEFAULT_AS_OF, DEFAULT_CYCLE_DAYS, EQUIPMENT, INSPECTIONS, KNOWN_RESULTS, TABLES
 from ..sources import csv as C
-from ..sources.store import append, new_id, publish, read_published
+from ..sources.store import append, current_snapshot, new_id, path_exists, publish, read_published
 
 REPORT_ORDER = {
     "compliance_by_region": ["Region", "Industry"],
@@ -66,48 +68,68 @@ def materialize_reports(m: Model, location: str, as_of: DateLike = DEFAULT_AS_OF
     return _published_counts(spark, location, list(R.REPORTS), "ReportName")
 
 
-def register_report_views(spark: SparkSession, m: Model, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
-    """Define the six reporting views as temporary views, replacing earlier definitions.
+def register_report_views(spark: SparkSession, path: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Define the six reporting views over the tables under ``path``, replacing earlier definitions.
 
-    A view holds the report's plan, not its rows, so every query of it reads the
-    tables as they are then. Returns ViewName and the row count of a full query.
+    Every query of a view reads the tables as they are then. Returns ViewName and
+    the row count of a full query.
     """
-    for name, view in R.VIEW_NAMES.items():
-        R.build_report(m, name, as_of).createOrReplaceTempView(view)
-    frames = [
-        spark.sql(f"SELECT '{view}' AS ViewName, count(*) AS RowCount FROM {view}") for view in R.VIEW_NAMES.values()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    create_report_views(spark, path, as_of)
+    return reduce(
+        DataFrame.unionByName,
+        (spark.sql(f"SELECT '{view}' AS ViewName, count(*) AS RowCount FROM {view}") for view in REPORT_VIEWS),
+    )
 
 
-def export_report_csv(m: Model, path: str, report: str = "compliance_by_region", as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
-    """Write a report as headed CSV in its stated order and return it read back; summaries are one file."""
+def export_report_csv(m: Model, location: str, report: str = "compliance_by_region", as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Write a report as headed CSV in its stated order to a new folder and return it read back; summaries are one file."""
     df = R.build_report(m, report, as_of)
-    C.write_csv(df, path, order_by=REPORT_ORDER[report], single_file=report in SUMMARIES)
-    return C.read_csv(df.sparkSession, path, df.schema)
+    C.write_csv(df, location, order_by=REPORT_ORDER[report], single_file=report in SUMMARIES)
+    return C.read_csv(df.sparkSession, location, df.schema)
+
+
+def unfinished_run(spark: SparkSession, location: str, as_of: DateLike) -> str | None:
+    """The id of the newest daily run for ``as_of`` if it has not published its exports."""
+    if current_snapshot(spark, location, "quality_checks") is None:
+        return None
+    last = read_published(spark, location, "quality_checks").select("RunID", "AsOf").first()
+    done = current_snapshot(spark, location, "exports")
+    return last["RunID"] if last["AsOf"] == str(as_of) and (done or "") < last["RunID"] else None
+
+
+def exported_report(stored: DataFrame, name: str, folder: str) -> str:
+    """Path of the CSV export of a stored report under ``folder``, written unless all of it is there."""
+    spark = stored.sparkSession
+    target = f"{folder}/{name}"
+    if path_exists(spark, target):
+        if C.read_csv(spark, target, stored.schema).count() == stored.count():
+            return target
+        target = f"{target}-{new_id()}"  # an export was cut off there
+    C.write_csv(stored, target, order_by=REPORT_ORDER[name], single_file=name in SUMMARIES)
+    return target
 
 
 def daily_reporting_run(m: Model, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Quality gate, then the six reports stored and exported as CSV; returns the five check rows.
 
     The check counts are stored with the run (``quality_checks``) so a reader can
-    weigh the data behind the reports. Each run exports into its own folder and
-    publishes the export locations, so a rerun never mixes files of two runs.
+    weigh the data behind the reports. A run that stopped is taken up by the next
+    one for the same date: reports that it stored and exported stay as they are,
+    so each file is there once. The table ``exports`` names the files.
     """
     spark = m.equipment.sparkSession
-    run = new_id()
-    checks = Q.quality_suite(m).withColumn("RunID", F.lit(run)).withColumn("AsOf", F.lit(str(as_of)))
-    publish(checks, location, "quality_checks")
-    materialize_reports(m, location, as_of)
+    run = unfinished_run(spark, location, as_of)
+    if run is None:
+        run = new_id()
+        checks = Q.quality_suite(m).withColumn("RunID", F.lit(run)).withColumn("AsOf", F.lit(str(as_of)))
+        publish(checks, location, "quality_checks")
     exported = []
     for name in R.REPORTS:
-        target = f"{location.rstrip('/')}/exports/run={run}/{name}"
-        stored = read_published(spark, location, name)
-        C.write_csv(stored, target, order_by=REPORT_ORDER[name], single_file=name in SUMMARIES)
-        exported.append((name, target))
+        # ids sort by time: a newer snapshot belongs to this run
+        if (current_snapshot(spark, location, name) or "") < run:
+            publish(R.build_report(m, name, as_of), location, name)
+        folder = f"{location.rstrip('/')}/exports/run={run}"
+        exported.append((name, exported_report(read_published(spark, location, name), name, folder)))
     schema = T.StructType([T.StructField("ReportName", T.StringType()), T.StructField("Path", T.StringType())])
     publish(spark.createDataFrame(exported, schema).withColumn("RunID", F.lit(run)), location, "exports")
     return read_published(spark, location, "quality_checks").select("CheckName", "IssuesFound")

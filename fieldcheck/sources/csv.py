@@ -12,6 +12,8 @@ Spark's CSV defaults lose data, so both directions state what they do:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,8 @@ READ_OPTIONS = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a table's CSV export (a file or a folder of files with the same header) with its declared types.
+def read_csv_table(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Read a table's CSV export (a file, a folder or a list of files with the same header) with its declared types.
 
     Columns are found by name, whatever their order; others are ignored. An
     omitted column gets its declared default, or NULL if it is optional; without
@@ -56,6 +58,24 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(coerce_types(feed, table), spec)
 
 
+def read_changed_csv(spark: SparkSession, path: str, table: str, threads: int = 16) -> DataFrame:
+    """Read a folder of CSV files whose headers may differ in columns and order, each as :func:`read_csv_table` does.
+
+    Only the first record of every file is read to learn its header. Files with the
+    same header are then read together, so the plan grows with the number of
+    layouts, not of files.
+    """
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    header = lambda file: tuple(spark.read.options(**READ_OPTIONS).csv(file).columns)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(threads) as pool:
+        for columns, file in zip(pool.map(header, files), files):
+            layouts.setdefault(columns, []).append(file)
+    if not layouts:
+        raise FileNotFoundError(f"no file under {path}")
+    return reduce(DataFrame.unionByName, (read_csv_table(spark, group, table) for group in layouts.values()))
+
+
 def coerce_types(df: DataFrame, table: str, lenient: bool = False) -> DataFrame:
     """Convert columns by name to the declared types; a bad value fails, or turns into NULL if ``lenient``."""
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,17 +58,23 @@ def publish(df: DataFrame, location: str, name: str, partition_by: list[str] | N
     return snap
 
 
-def current_snapshot(spark: SparkSession, location: str, name: str) -> str | None:
-    """Id of the newest published snapshot of ``name``, or None if it was never published."""
-    schema = T.StructType([T.StructField("snapshot", T.StringType())])
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
     try:
-        markers = spark.read.schema(schema).json(f"{table_path(location, name)}/{_MARKERS}")
-        row = markers.agg(F.max("snapshot").alias("s")).first()
-    except Exception as err:  # a table never published has no marker folder
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+        spark.read.text(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
         raise
-    return row["s"] if row else None
+    return True
+
+
+def current_snapshot(spark: SparkSession, location: str, name: str) -> str | None:
+    """Id of the newest published snapshot of ``name``, or None if it was never published."""
+    markers = f"{table_path(location, name)}/{_MARKERS}"
+    if not path_exists(spark, markers):
+        return None
+    return spark.read.schema("snapshot string").json(markers).agg(F.max("snapshot").alias("s")).first()["s"]
 
 
 def read_published(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:
