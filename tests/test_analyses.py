@@ -7,6 +7,8 @@ from fieldcheck import load_model
 from fieldcheck.functions.exprs import normalise_name
 from fieldcheck.operators import analysis as A
 from fieldcheck.operators import inspections as I
+from fieldcheck.operators import reliability as L
+from fieldcheck.operators import timeliness as T
 
 from sql_compare import assert_same, duck
 
@@ -33,6 +35,14 @@ CASES = [
     ("repeat_incident_sites", A.repeat_incident_sites, A.REPEAT_INCIDENT_SITES_SQL),
     ("training_effect_on_incidents", A.training_effect_on_incidents, A.TRAINING_EFFECT_ON_INCIDENTS_SQL),
     ("overdue_trend", A.overdue_trend, A.OVERDUE_TREND_SQL),
+    ("failures_before_incidents", L.failures_before_incidents, L.FAILURES_BEFORE_INCIDENTS_SQL),
+    ("failure_resolution_times", L.failure_resolution_times, L.FAILURE_RESOLUTION_TIMES_SQL),
+    ("equipment_survival_curve", L.equipment_survival_curve, L.EQUIPMENT_SURVIVAL_CURVE_SQL),
+    ("technician_adjusted_failures", L.technician_adjusted_failures, L.TECHNICIAN_ADJUSTED_FAILURES_SQL),
+    ("build_failure_features", L.build_failure_features, L.BUILD_FAILURE_FEATURES_SQL),
+    ("deficiency_terms_by_equipment_type", L.deficiency_terms_by_equipment_type, L.DEFICIENCY_TERMS_BY_EQUIPMENT_TYPE_SQL),
+    ("technician_on_time_rate", T.technician_on_time_rate, T.TECHNICIAN_ON_TIME_RATE_SQL),
+    ("billable_site_visits", T.billable_site_visits, T.BILLABLE_SITE_VISITS_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     ("avg_deficiencies", M.avg_deficiencies, M.AVG_DEFICIENCIES_SQL),
     ("incident_rate_per_100_sites", M.incident_rate_per_100_sites, M.INCIDENT_RATE_PER_100_SITES_SQL),
     ("risk_score_measure", M.risk_score_measure, M.RISK_SCORE_MEASURE_SQL),
+    ("measures_across_groupings", M.measures_across_groupings, M.MEASURES_ACROSS_GROUPINGS_SQL),
     ("compliance_kpis", V.compliance_kpis, V.COMPLIANCE_KPIS_SQL),
     ("status_by_region", V.status_by_region, V.STATUS_BY_REGION_SQL),
     ("technician_workload", V.technician_workload, V.TECHNICIAN_WORKLOAD_SQL),

@@ -157,12 +157,20 @@ def test_due_today_is_compliant(spark, as_of, expected):
     assert sum(1 for k in (100, 101) if got[k] == "Overdue") == expected
 
 
-def test_measures_refuse_groupings_that_do_not_reach_the_fact(spark):
+def test_groupings_that_do_not_reach_a_fact_show_its_total(spark):
     from fieldcheck.operators import measures as M
 
     m = with_rows(spark)
+    total = M.compliance_rate(m, by=()).first().ComplianceRate
+    assert {tuple(r) for r in M.compliance_rate(m, by=("technicians.Region",)).collect()} == {("North", total), ("South", total)}
+    # incidents are reached by the region but not by the equipment type, so they repeat over the types of a region
+    rows = M.evaluate_measures(m, ["overdue_count", "risk_score_measure"], by=("customers.Region", "equipment.EquipmentType")).collect()
+    got = {(r.Region, r.EquipmentType): (r.OverdueCount, r.RiskScore) for r in rows}
+    assert got["North", "Extinguisher"] == (1, 60 * 1 / 2 + 2 * 3)
+    assert got["South", "Sprinkler"] == (None, None)
+    assert got["North", "Alarm"] == (2, 60 * 2 / 2 + 2 * 3)
     with pytest.raises(ValueError):
-        M.compliance_rate(m, by=("technicians.Region",))
+        M.compliance_rate(m, by=("customers.Region", "technicians.Region"))
     with pytest.raises(ValueError):
         M.overdue_count(m, by=("customers.Nope",))
     # a technician slicer restricts inspections only

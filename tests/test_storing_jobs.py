@@ -136,12 +136,27 @@ def test_materialize_twice_keeps_one_copy(spark, small_dir, where):
         assert stored.schema.simpleString() == report.schema.simpleString()
 
 
-def test_register_views_query_current_tables(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_report_views_equal_the_reports(spark, request, which):
+    folder = request.getfixturevalue(which)
+    m = load_model(spark, folder)
+    counts = {r.ViewName: r.RowCount for r in P.register_report_views(spark, folder).collect()}
+    for (view, count), (name, build) in zip(counts.items(), R.REPORTS.items()):
+        report = build(m)
+        assert spark.table(view).columns == report.columns
+        assert bag(spark.table(view)) == bag(report), name
+        assert count == report.count()
+
+
+def test_report_views_read_the_tables_of_the_moment(spark, small_dir, where):
     m = load_model(spark, small_dir)
-    counts = {r.ViewName: r.RowCount for r in P.register_report_views(spark, m).collect()}
-    assert counts["vw_ComplianceByRegion"] == R.compliance_by_region(m).count()
-    view = spark.table("vw_CustomerRiskScore")
-    assert view.exceptAll(R.customer_risk_score(m)).count() == 0
+    for name in TABLES:
+        m.table(name).write.parquet(f"{where}/{name}.parquet")
+    P.register_report_views(spark, where)
+    before = {r.TechnicianID: r.InspectionsCompleted for r in spark.table("vw_TechnicianPerformance").collect()}
+    m.inspections.where("TechnicianID = 1").write.mode("append").parquet(f"{where}/inspections.parquet")
+    after = {r.TechnicianID: r.InspectionsCompleted for r in spark.table("vw_TechnicianPerformance").collect()}
+    assert after == before | {1: 2 * before[1]}
 
 
 def test_export_is_headed_and_ordered(spark, small_dir, where):
@@ -216,3 +231,26 @@ def test_daily_run_stores_checks_and_exports(spark, small_dir, where):
         schema = S.read_published(spark, where, r.ReportName).schema
         back = C.read_csv(spark, r.Path, schema)
         assert back.count() == S.read_published(spark, where, r.ReportName).count()
+
+
+def test_daily_run_is_taken_up_after_a_stop(spark, small_dir, where, monkeypatch):
+    m = load_model(spark, small_dir)
+    write = C.write_csv
+
+    def stop_at_the_third(df, path, **options):
+        if path.endswith("/technician_performance"):
+            raise KeyboardInterrupt
+        write(df, path, **options)
+
+    monkeypatch.setattr(C, "write_csv", stop_at_the_third)
+    with pytest.raises(KeyboardInterrupt):
+        P.daily_reporting_run(m, where)
+    monkeypatch.undo()
+    first = {name: S.current_snapshot(spark, where, name) for name in ("quality_checks", "compliance_by_region", "overdue_equipment")}
+    P.daily_reporting_run(m, where)
+    assert {name: S.current_snapshot(spark, where, name) for name in first} == first
+    runs = os.listdir(f"{where}/exports")
+    assert len([r for r in runs if r.startswith("run=")]) == 1
+    assert sorted(os.listdir(f"{where}/exports/{[r for r in runs if r.startswith('run=')][0]}")) == sorted(R.REPORTS)
+    P.daily_reporting_run(m, where)  # the next run is a new one
+    assert len([r for r in os.listdir(f"{where}/exports") if r.startswith("run=")]) == 2
