@@ -3,12 +3,18 @@
 Candidates. Two sets whose Jaccard similarity reaches the threshold differ in a
 bounded number of shingles. Each set is therefore dealt, by shingle hash, into
 three parts more than that bound: similar sets have at least three parts in
-common. A hash of each part is a key, and sets that share a key are linked to
-the smallest of them. This finds every similar pair's group without listing
-pairs, and shared boilerplate alone never makes a key match.
+common. A hash of each part is a key, and sets that share a key meet in the
+bucket of the smallest of them.
 
-Verification. The texts of each candidate group meet in blocks of bounded size,
-where a signature tree is joined with itself: its nodes hold the combined token
+A shared passage can make a key match, too. So each bucket is first joined by
+signatures alone, a bitmap of each set's shingles and its size: only sets that may
+overlap enough are linked, which keeps unrelated documents from chaining into one
+large group.
+
+Verification. The texts of each candidate group meet in blocks of bounded size and
+are compared exactly.
+
+Both joins use a signature tree joined with itself: its nodes hold the combined
 bitmap and the size range of the sets below, and node pairs are skipped when
 their greatest possible overlap is too small or all their sets are linked already.
 """
@@ -22,13 +28,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..sources.store import workspace
 
-SETS_SCHEMA = "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"
+SETS_SCHEMA = (
+    "doc_id long, text_key long, n_shingles long, set_id long, "
+    "classes array<struct<size_class: long, keys: array<long>, bits: binary>>, first long"
+)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,15 +72,24 @@ def size_classes(percent: int) -> np.ndarray:
     return np.unique(bounds)
 
 
-def part_keys(hashes: np.ndarray, percent: int) -> list[int]:
-    """Keys of a set, of which any similar but different set has at least one too.
+def signature(hashes: np.ndarray, largest: int) -> np.ndarray:
+    """Bitmap of a set with at least two bits for each shingle of a set of size ``largest``."""
+    width = 1 << min(max(int(2 * largest - 1).bit_length(), 6), 20)
+    mask = np.zeros(width, dtype=bool)
+    mask[(hashes >> np.uint64(40)).astype(np.int64) % width] = True
+    return np.packbits(mask)
+
 
-    Empty parts would match all sets with the same part empty. They count only if
-    more than two are empty, as similar sets have three parts in common.
+def join_classes(hashes: np.ndarray, percent: int) -> list[dict]:
+    """The two size classes in which a set may meet similar ones, its keys there and its signature.
+
+    Any similar but different set has at least one of the keys, too. Empty parts
+    would match all sets with the same part empty. They count only if more than two
+    are empty, as similar sets have three parts in common.
     """
     bounds = size_classes(percent)
     group = int(np.searchsorted(bounds, len(hashes), "right")) - 1
-    spread, content, keys = mix(hashes, 1) >> np.uint64(32), mix(hashes, 2), []
+    spread, content, classes = mix(hashes, 1) >> np.uint64(32), mix(hashes, 2), []
     for g in (group, group + 1):
         differ = int(2 * (bounds[g + 1] - 1) * (100 - percent) // (100 + percent))
         if not differ:
@@ -82,24 +100,30 @@ def part_keys(hashes: np.ndarray, percent: int) -> list[int]:
         filled = np.bincount(part, minlength=differ + 3) > 0
         number = np.arange(differ + 3, dtype=np.uint64) + np.uint64(g << 32)
         made = mix(total + mix(number, 3), 4)
-        keys.append(made if (~filled).sum() > 2 else made[filled])
-    return np.concatenate(keys).view(np.int64).tolist() if keys else []
+        keys = made if (~filled).sum() > 2 else made[filled]
+        bits = signature(hashes, int(bounds[g + 1]))
+        classes.append({"size_class": g, "keys": keys.view(np.int64).tolist(), "bits": bits.tobytes()})
+    return classes
 
 
 def document_sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Per row of ``docs``: size and id of its shingle set, and the set's keys unless an earlier row of the batch had it."""
+    """Per row of ``docs``: size and id of its shingle set, and how the set is joined unless an earlier row of the batch had it."""
+    parts = pa.list_(pa.struct([("size_class", pa.int64()), ("keys", pa.list_(pa.int64())), ("bits", pa.binary())]))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64()] * 4 + [pa.list_(pa.int64())]
-        names = ["doc_id", "text_key", "n_shingles", "set_id", "keys"]
+        types = [pa.int64()] * 4 + [parts, pa.int64()]
+        names = ["doc_id", "text_key", "n_shingles", "set_id", "classes", "first"]
         for batch in batches:
             rows, seen = [], set()
             for doc, text_key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
                 found = shingles(text.as_py(), width)
                 set_id = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
-                keys = [] if set_id in seen or not len(found) else part_keys(found, percent)
+                classes = [] if set_id in seen or not len(found) else join_classes(found, percent)
                 seen.add(set_id)
-                rows.append((doc, text_key, len(found), set_id, keys))
+                rows.append((doc, text_key, len(found), set_id, classes, int(found[0] >> np.uint64(1)) if len(found) else None))
+                if len(rows) == 1000:
+                    yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
+                    rows = []
             if rows:
                 yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
 
@@ -122,25 +146,20 @@ class Node:
 
 
 class SignatureTree:
-    """Links similar sets of one block. ``root(k)`` is the same for all sets of a connected group."""
+    """Links sets of one block whose signatures allow them to be similar and, where ``sets`` are given, that are.
 
-    def __init__(self, sets: list[np.ndarray], percent: int, leaf: int = 8):
+    ``root(k)`` is the same for all sets of a connected group.
+    """
+
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, first: np.ndarray, percent: int, sets: list | None = None, leaf: int = 8):
         self.percent, self.leaf = percent, leaf
-        order = sorted(range(len(sets)), key=lambda k: (int(sets[k][0]), len(sets[k])))
-        self.sets = [sets[k] for k in order]
+        order = np.lexsort((sizes, first))  # similar sets often have the same smallest shingle
         self.place = np.argsort(order)
-        self.parent = list(range(len(sets)))
-        width = 1 << int(np.ceil(np.log2(8 * max(map(len, sets)))))
-        width = min(max(width, 512), 1 << 16)
-        self.bits = np.zeros((len(sets), width // 8), dtype=np.uint8)
-        for k, s in enumerate(self.sets):
-            mask = np.zeros(width, dtype=bool)
-            mask[(s >> np.uint64(40)).astype(np.int64) % width] = True
-            self.bits[k] = np.packbits(mask)
-        self.bits = self.bits.view(np.uint64)
-        self.sizes = np.array([len(s) for s in self.sets])
+        self.sets = [sets[k] for k in order] if sets else None
+        self.bits, self.sizes = bits[order], sizes[order]
+        self.parent = list(range(len(sizes)))
         self.crowded = self.sizes - np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
-        self.join(self.build(0, len(sets)))
+        self.join(self.build(0, len(sizes)))
 
     def find(self, k: int) -> int:
         while self.parent[k] != k:
@@ -193,10 +212,51 @@ class SignatureTree:
         shared = np.bitwise_count(self.bits[a] & self.bits[first:last]).sum(axis=1, dtype=np.int64) + self.crowded[a]
         close = (100 + self.percent) * shared >= self.percent * (self.sizes[a] + self.sizes[first:last])
         for b in (np.flatnonzero(close) + first).tolist():
-            if self.find(a) != self.find(b):
-                both = len(np.intersect1d(self.sets[a], self.sets[b], assume_unique=True))
-                if 100 * both >= self.percent * (self.sizes[a] + self.sizes[b] - both):
-                    self.parent[self.find(b)] = self.find(a)
+            if self.find(a) != self.find(b) and (self.sets is None or self.similar(a, b)):
+                self.parent[self.find(b)] = self.find(a)
+
+    def similar(self, a: int, b: int) -> bool:
+        both = len(np.intersect1d(self.sets[a], self.sets[b], assume_unique=True))
+        return 100 * both >= self.percent * (self.sizes[a] + self.sizes[b] - both)
+
+
+def link_buckets(members: DataFrame, percent: int, most: int = 100_000) -> DataFrame:
+    """Edges ``src``, ``dst`` between sets of a bucket that may be similar by their signatures.
+
+    ``members`` has ``bucket`` and ``size_class``, by which it must be partitioned and
+    sorted, ``set_id``, ``n_shingles``, ``first`` and ``bits``. Of a bucket with more than
+    ``most`` sets, all are linked to the bucket's own set, and the exact comparison
+    decides; so no task holds more than that many signatures.
+    """
+
+    def linked(bucket: int, rows: list[tuple]) -> list[tuple[int, int]]:
+        ids, sizes, first, bits = zip(*rows)
+        found = np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(ids), -1)
+        tree = SignatureTree(found, np.array(sizes), np.array(first), percent)
+        roots: dict[int, int] = {}
+        edges = [(i, roots.setdefault(tree.root(k), i)) for k, i in enumerate(ids)]
+        return [e for e in edges if e[0] != e[1]]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows, edges, crowded = None, [], [], False
+        for batch in batches:
+            columns = (batch[c].to_pylist() for c in ("bucket", "size_class", "set_id", "n_shingles", "first", "bits"))
+            for bucket, size_class, *row in zip(*columns):
+                if (bucket, size_class) != current:
+                    if len(rows) > 1 and not crowded:
+                        edges += linked(current[0], rows)
+                    current, rows, crowded = (bucket, size_class), [], False
+                rows.append(row)
+                if len(rows) > most or crowded:
+                    edges += [(r[0], bucket) for r in rows]
+                    rows, crowded = [], True
+            if edges:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*edges)], names=["src", "dst"])
+                edges = []
+        if len(rows) > 1 and not crowded and (edges := linked(current[0], rows)):
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*edges)], names=["src", "dst"])
+
+    return members.mapInArrow(link, "src long, dst long")
 
 
 def link_blocks(members: DataFrame, percent: int, width: int) -> DataFrame:
@@ -205,7 +265,10 @@ def link_blocks(members: DataFrame, percent: int, width: int) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         texts = dict(zip(table["set_id"].to_pylist(), table["text"]))
         ids = list(texts)
-        tree = SignatureTree([shingles(t.as_py(), width) for t in texts.values()], percent)
+        sets = [shingles(t.as_py(), width) for t in texts.values()]
+        sizes = np.array([len(s) for s in sets])
+        bits = np.stack([signature(s, min(4 * int(sizes.max()), 1 << 15)) for s in sets]).view(np.uint64)
+        tree = SignatureTree(bits, sizes, np.array([s[0] for s in sets]), percent, sets)
         roots: dict[int, int] = {}
         edges = [(i, roots.setdefault(tree.root(k), i)) for k, i in enumerate(ids)]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*edges)], names=["src", "dst"])
@@ -216,9 +279,21 @@ def link_blocks(members: DataFrame, percent: int, width: int) -> DataFrame:
 def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int, block_shingles: int) -> DataFrame:
     """Connected groups of different but similar sets: ``node`` (a set id) and ``label`` (the smallest of its group)."""
     spark = docs.sparkSession
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
-    smallest = F.expr("first(set_id) over (partition by key order by set_id rows between unbounded preceding and current row)")
-    near = keys.select(F.col("set_id").alias("src"), smallest.alias("dst")).where("src != dst").distinct()
+    keys = sets.select("set_id", F.explode("classes").alias("c")).select("set_id", "c.size_class", F.explode("c.keys").alias("key"))
+    smallest = F.min("set_id").over(Window.partitionBy("key"))
+    met = keys.withColumn("bucket", smallest).where("set_id != bucket").select("bucket", "size_class", "set_id").distinct()
+    buckets = workspace(spark, "similar-sets")
+    met.write.parquet(buckets)
+    met = spark.read.parquet(buckets)
+    met = met.unionByName(met.select("bucket", "size_class", F.col("bucket").alias("set_id")).distinct())
+    signatures = (
+        sets.where("size(classes) > 0")
+        .dropDuplicates(["set_id"])
+        .select("set_id", "n_shingles", "first", F.explode("classes").alias("c"))
+        .select("set_id", "n_shingles", "first", "c.size_class", "c.bits")
+    )
+    members = met.join(signatures, ["set_id", "size_class"]).repartition("bucket", "size_class")
+    near = link_buckets(members.sortWithinPartitions("bucket", "size_class"), percent)
     candidates = workspace(spark, "similar-sets")
     near.write.parquet(candidates)
     near = spark.read.parquet(candidates)
