@@ -220,6 +220,22 @@ class SignatureTree:
         return 100 * both >= self.percent * (self.sizes[a] + self.sizes[b] - both)
 
 
+def link_few(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """What a signature tree without sets would link, for a handful of rows of id, size, smallest shingle and bitmap."""
+    masks = [int.from_bytes(r[3]) for r in rows]
+    crowded = [r[1] - m.bit_count() for r, m in zip(rows, masks)]
+    group, edges = list(range(len(rows))), []
+    for a, (i, size, *_) in enumerate(rows):
+        for b in range(a):
+            other = rows[b][1]
+            if group[a] != group[b] and (100 + percent) * min(size, other) >= percent * (size + other):
+                shared = (masks[a] & masks[b]).bit_count() + min(crowded[a], crowded[b])
+                if (100 + percent) * shared >= percent * (size + other):
+                    edges.append((i, rows[b][0]))
+                    group = [group[b] if g == group[a] else g for g in group]
+    return edges
+
+
 def link_buckets(members: DataFrame, percent: int, most: int = 100_000) -> DataFrame:
     """Edges ``src``, ``dst`` between sets of a bucket that may be similar by their signatures.
 
@@ -229,7 +245,9 @@ def link_buckets(members: DataFrame, percent: int, most: int = 100_000) -> DataF
     decides; so no task holds more than that many signatures.
     """
 
-    def linked(bucket: int, rows: list[tuple]) -> list[tuple[int, int]]:
+    def linked(rows: list[tuple]) -> list[tuple[int, int]]:
+        if len(rows) <= 12:
+            return link_few(rows, percent)
         ids, sizes, first, bits = zip(*rows)
         found = np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(ids), -1)
         tree = SignatureTree(found, np.array(sizes), np.array(first), percent)
@@ -244,7 +262,7 @@ def link_buckets(members: DataFrame, percent: int, most: int = 100_000) -> DataF
             for bucket, size_class, *row in zip(*columns):
                 if (bucket, size_class) != current:
                     if len(rows) > 1 and not crowded:
-                        edges += linked(current[0], rows)
+                        edges += linked(rows)
                     current, rows, crowded = (bucket, size_class), [], False
                 rows.append(row)
                 if len(rows) > most or crowded:
@@ -253,7 +271,7 @@ def link_buckets(members: DataFrame, percent: int, most: int = 100_000) -> DataF
             if edges:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*edges)], names=["src", "dst"])
                 edges = []
-        if len(rows) > 1 and not crowded and (edges := linked(current[0], rows)):
+        if len(rows) > 1 and not crowded and (edges := linked(rows)):
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*edges)], names=["src", "dst"])
 
     return members.mapInArrow(link, "src long, dst long")
@@ -293,7 +311,11 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int, bloc
         .select("set_id", "n_shingles", "first", "c.size_class", "c.bits")
     )
     members = met.join(signatures, ["set_id", "size_class"]).repartition("bucket", "size_class")
-    near = link_buckets(members.sortWithinPartitions("bucket", "size_class"), percent)
+    near = link_buckets(members.sortWithinPartitions("bucket", "size_class"), percent).distinct()
+    # a set in many buckets is linked to the smallest set it met, and so are the others that it met
+    low = F.min("dst").over(Window.partitionBy("src"))
+    near = near.withColumn("low", low).select(F.explode(F.array(F.struct("src", "low"), F.struct(F.col("dst").alias("src"), "low"))).alias("e"))
+    near = near.select("e.src", F.col("e.low").alias("dst")).where("src != dst").distinct()
     candidates = workspace(spark, "similar-sets")
     near.write.parquet(candidates)
     near = spark.read.parquet(candidates)
