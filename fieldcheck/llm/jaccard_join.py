@@ -151,7 +151,7 @@ class SignatureTree:
     ``root(k)`` is the same for all sets of a connected group.
     """
 
-    def __init__(self, bits: np.ndarray, sizes: np.ndarray, first: np.ndarray, percent: int, sets: list | None = None, leaf: int = 8):
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, first: np.ndarray, percent: int, sets: list | None = None, leaf: int = 64):
         self.percent, self.leaf = percent, leaf
         order = np.lexsort((sizes, first))  # similar sets often have the same smallest shingle
         self.place = np.argsort(order)
@@ -236,7 +236,7 @@ def link_few(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
     return edges
 
 
-def link_buckets(members: DataFrame, percent: int, most: int = 100_000) -> DataFrame:
+def link_buckets(members: DataFrame, percent: int, most: int = 30_000) -> DataFrame:
     """Edges ``src``, ``dst`` between sets of a bucket that may be similar by their signatures.
 
     ``members`` has ``bucket`` and ``size_class``, by which it must be partitioned and
@@ -250,7 +250,7 @@ def link_buckets(members: DataFrame, percent: int, most: int = 100_000) -> DataF
             return link_few(rows, percent)
         ids, sizes, first, bits = zip(*rows)
         found = np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(ids), -1)
-        tree = SignatureTree(found, np.array(sizes), np.array(first), percent)
+        tree = SignatureTree(found, np.array(sizes), np.array(first), percent, leaf=256)
         roots: dict[int, int] = {}
         edges = [(i, roots.setdefault(tree.root(k), i)) for k, i in enumerate(ids)]
         return [e for e in edges if e[0] != e[1]]
