@@ -3,7 +3,8 @@
 A word's probability is that of its class given the two words before it, times
 that of the word within its class. The class probability is a softmax over
 weights of hashed features: the previous word, the pair of previous words, and
-the word before the previous one (a skip). Within a class, where the class is
+the word before the previous one (a skip). There are more weights the larger the
+corpus is, up to a bound. Within a class, where the class is
 the only feature, the best weights are log counts, which are taken from all
 training documents.
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ..sources.store import workspace
 
 CLASSES = 32
-ROWS = 4096  # of weights, shared by the hashed features
+ROWS = (4096, 32768)  # fewest and most rows of weights, which every task receives and returns
 STRIPES = 16  # in which weights are summed
 SMOOTHING = 0.1
 BLOCKS_SCHEMA = (
@@ -85,13 +86,13 @@ def word_blocks(docs: DataFrame, block_chars: int = 12_000_000) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long"), "held_out", "text").mapInArrow(encode, BLOCKS_SCHEMA)
 
 
-def features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Weight rows of the three features of each token, given the token hashes and where documents start."""
-    before = np.roll(hashes, 1).astype(np.uint64)
-    before[starts] = 1
-    earlier = np.roll(before, 1)
-    earlier[starts] = 1
-    scramble = lambda x, seed: ((x + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
+def features(hashes: np.ndarray, new: np.ndarray, part: np.ndarray, rows: int) -> np.ndarray:
+    """Weight rows of the three features of the tokens at places ``part``, where ``new`` marks those that begin a document."""
+    before, earlier = hashes[part - 1].astype(np.uint64), hashes[part - 2].astype(np.uint64)
+    before[new[part]] = 1
+    earlier[new[part] | new[part - 1]] = 1
+    shift = np.uint64(64 - rows.bit_length() + 1)
+    scramble = lambda x, seed: ((x + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)) >> shift
     pair = before * np.uint64(0xC2B2AE3D27D4EB4F) ^ earlier
     return np.stack([scramble(before, 1), scramble(pair, 2), scramble(earlier, 3)]).astype(np.int64)
 
@@ -107,11 +108,12 @@ def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def train_block(weights: np.ndarray, codes: np.ndarray, starts: np.ndarray, hashes: np.ndarray, rate: float) -> None:
     """Gradient steps over one block's tokens, in place."""
-    tokens = hashes[codes]
-    rows, classes = features(tokens, starts), (tokens % CLASSES).astype(np.int64)
+    tokens, new = hashes[codes], np.zeros(len(codes), dtype=bool)
+    new[starts] = True
     flat, across = weights.reshape(-1), np.arange(CLASSES)
     for k in range(0, len(tokens), 1024):
-        part, right = rows[:, k : k + 1024], classes[k : k + 1024]
+        right = (tokens[k : k + 1024] % CLASSES).astype(np.int64)
+        part = features(tokens, new, np.arange(k, k + len(right)), len(weights))
         error = class_chances(weights, part)
         error[np.arange(len(right)), right] -= 1
         error *= -rate
@@ -124,18 +126,24 @@ def arrays_of(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(row["codes"], np.uint32), np.array(row["ends"]), np.frombuffer(row["hashes"], np.uint32)
 
 
-def train_weights(blocks: DataFrame, rounds: int = 2, rate: float = 0.02) -> np.ndarray:
+def weight_rows(tokens: int) -> int:
+    """Rows of weights for so many training tokens: one for 64 tokens within the bounds, a power of two."""
+    return min(max(1 << int(tokens // 64).bit_length(), ROWS[0]), ROWS[1])
+
+
+def train_weights(blocks: DataFrame, rows: int, rounds: int = 2, rate: float = 0.1) -> np.ndarray:
     """Class weights from all documents that are not held out.
 
     In each round every block takes gradient steps from the common weights over
-    its share of the documents, and the results are averaged by their tokens.
+    its share of the documents. A row of weights then moves by the mean step of the
+    blocks that have its features, so that rare features count as much as common ones.
     """
-    weights = np.zeros((ROWS, CLASSES), dtype=np.float32)
+    weights = np.zeros((rows, CLASSES), dtype=np.float32)
     for turn in range(rounds):
         sent = blocks.sparkSession.sparkContext.broadcast(weights)
 
         def step(batches: Iterator[pa.RecordBatch], turn: int = turn, sent=sent) -> Iterator[pa.RecordBatch]:
-            total, seen = np.zeros((ROWS, CLASSES)), 0
+            total = np.zeros((rows, CLASSES + 1), dtype=np.float32)  # steps, and the blocks that took one
             for batch in batches:
                 for k in range(batch.num_rows):
                     row = {c: batch[c][k].as_py() for c in ("codes", "ends", "hashes", "held")}
@@ -145,35 +153,33 @@ def train_weights(blocks: DataFrame, rounds: int = 2, rate: float = 0.02) -> np.
                     if mine:
                         own, sizes = sent.value.copy(), np.array([len(t) for t in mine])
                         train_block(own, np.concatenate(mine), np.cumsum(sizes) - sizes, hashes, rate)
-                        total += own * sizes.sum()
-                        seen += int(sizes.sum())
-            if seen:
-                stripes = [s.tobytes() for s in np.split(total, STRIPES)]
-                yield pa.record_batch([list(range(STRIPES)), [seen] * STRIPES, stripes], names=["stripe", "seen", "total"])
-
-        schema = "stripe long, seen long, total binary"
+                        own -= sent.value
+                        total[:, :CLASSES] += own
+                        total[:, CLASSES] += own.any(axis=1)
+            if total.any():
+                stripes = [s.tobytes() for s in np.split(total.astype(np.float16), STRIPES)]
+                yield pa.record_batch([list(range(STRIPES)), stripes], names=["stripe", "total"])
+
+        schema = "stripe long, total binary"
         parts = blocks.select("codes", "ends", "hashes", "held").mapInArrow(step, schema)
         sums = parts.repartition(STRIPES, "stripe").mapInArrow(sum_stripes, schema).collect()
         if not sums:
             break
+        size = rows // STRIPES
         for row in sums:
-            size = ROWS // STRIPES
-            mean = np.frombuffer(row["total"]).reshape(size, CLASSES) / row["seen"]
-            weights[row["stripe"] * size : (row["stripe"] + 1) * size] = mean
+            steps = np.frombuffer(row["total"], dtype=np.float32).reshape(size, CLASSES + 1)
+            weights[row["stripe"] * size :][:size] += steps[:, :CLASSES] / np.maximum(steps[:, CLASSES:], 1)
     return weights
 
 
 def sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per stripe with the sums of ``seen`` and ``total``."""
-    sums: dict[int, list] = {}
+    """One row per stripe with the sum of ``total``."""
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for stripe, seen, total in zip(*(c.to_pylist() for c in batch.columns)):
-            held = sums.setdefault(stripe, [0, 0.0])
-            held[0] += seen
-            held[1] = held[1] + np.frombuffer(total)
+        for stripe, total in zip(batch["stripe"].to_pylist(), batch["total"]):
+            sums[stripe] = sums.get(stripe, np.float32(0)) + np.frombuffer(total.as_buffer(), dtype=np.float16)
     if sums:
-        columns = [list(sums), [s for s, _ in sums.values()], [t.tobytes() for _, t in sums.values()]]
-        yield pa.record_batch(columns, names=["stripe", "seen", "total"])
+        yield pa.record_batch([list(sums), [t.tobytes() for t in sums.values()]], names=["stripe", "total"])
 
 
 def word_counts(blocks: DataFrame) -> DataFrame:
@@ -208,7 +214,7 @@ def score_documents(docs: DataFrame) -> tuple[DataFrame, int]:
     for row in known.collect():
         sizes[row[0]] = row[1:]
     tokens, distinct = sizes.sum(axis=0)
-    weights = spark.sparkContext.broadcast(train_weights(blocks))
+    weights = spark.sparkContext.broadcast(train_weights(blocks, weight_rows(int(tokens))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
@@ -225,11 +231,11 @@ def score_documents(docs: DataFrame) -> tuple[DataFrame, int]:
                 room = sizes[classes]
                 inside = np.log10((count + SMOOTHING) / (room[:, 0] + SMOOTHING * (room[:, 1] + 1)))
                 model = inside[codes]
-                tokens_here = hashes[codes]
-                rows = features(tokens_here, starts)
+                tokens_here, new = hashes[codes], np.zeros(len(codes), dtype=bool)
+                new[starts] = True
                 for at in range(0, len(codes), 1 << 14):
-                    part = slice(at, at + (1 << 14))
-                    chances = class_chances(weights.value, rows[:, part])
+                    part = np.arange(at, min(at + (1 << 14), len(codes)))
+                    chances = class_chances(weights.value, features(tokens_here, new, part, len(weights.value)))
                     right = chances[np.arange(len(chances)), classes[codes[part]]]
                     model[part] += np.log10(np.maximum(right, 1e-30))
                 total = lambda x: np.add.reduceat(x, starts)
