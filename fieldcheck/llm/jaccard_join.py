@@ -36,8 +36,9 @@ from ..sources.store import workspace
 
 SETS_SCHEMA = (
     "doc_id long, text_key long, n_shingles long, set_id long, "
-    "classes array<struct<size_class: long, keys: array<long>, bits: binary>>, first long"
+    "classes array<struct<size_class: long, bits: binary>>, first long"
 )
+KEYS_SCHEMA = "set_id long, size_class long, key long"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,35 +81,41 @@ def signature(hashes: np.ndarray, largest: int) -> np.ndarray:
     return np.packbits(mask)
 
 
-def join_classes(hashes: np.ndarray, percent: int) -> list[dict]:
-    """The two size classes in which a set may meet similar ones, its keys there and its signature.
+def join_classes(count: int, percent: int) -> list[tuple[int, int, int]]:
+    """The two size classes in which a set of ``count`` shingles may meet similar ones.
 
-    Any similar but different set has at least one of the keys, too. Empty parts
-    would match all sets with the same part empty. They count only if more than two
-    are empty, as similar sets have three parts in common.
+    Each with its largest size and how many shingles similar sets there may differ
+    in. Where that is none, only equal sets are similar, and the class is left out.
     """
     bounds = size_classes(percent)
-    group = int(np.searchsorted(bounds, len(hashes), "right")) - 1
-    spread, content, classes = mix(hashes, 1) >> np.uint64(32), mix(hashes, 2), []
-    for g in (group, group + 1):
-        differ = int(2 * (bounds[g + 1] - 1) * (100 - percent) // (100 + percent))
-        if not differ:
-            continue
-        part = (spread % np.uint64(differ + 3)).astype(np.int64)
-        total = np.zeros(differ + 3, dtype=np.uint64)
-        np.add.at(total, part, content)
-        filled = np.bincount(part, minlength=differ + 3) > 0
-        number = np.arange(differ + 3, dtype=np.uint64) + np.uint64(g << 32)
-        made = mix(total + mix(number, 3), 4)
-        keys = made if (~filled).sum() > 2 else made[filled]
-        bits = signature(hashes, int(bounds[g + 1]))
-        classes.append({"size_class": g, "keys": keys.view(np.int64).tolist(), "bits": bits.tobytes()})
-    return classes
+    group = int(np.searchsorted(bounds, count, "right")) - 1
+    classes = [(g, int(bounds[g + 1])) for g in (group, group + 1)]
+    found = [(g, largest, 2 * (largest - 1) * (100 - percent) // (100 + percent)) for g, largest in classes]
+    return [c for c in found if c[2]]
+
+
+def part_keys(hashes: np.ndarray, size_class: int, differ: int) -> np.ndarray:
+    """Keys of a set in a size class, of which any similar but different set has at least one too.
+
+    Empty parts would match all sets with the same part empty. They count only if
+    more than two are empty, as similar sets have three parts in common.
+    """
+    part = ((mix(hashes, 1) >> np.uint64(32)) % np.uint64(differ + 3)).astype(np.int64)
+    total = np.zeros(differ + 3, dtype=np.uint64)
+    np.add.at(total, part, mix(hashes, 2))
+    filled = np.bincount(part, minlength=differ + 3) > 0
+    number = np.arange(differ + 3, dtype=np.uint64) + np.uint64(size_class << 32)
+    made = mix(total + mix(number, 3), 4)
+    return (made if (~filled).sum() > 2 else made[filled]).view(np.int64)
+
+
+def set_id_of(hashes: np.ndarray) -> int | None:
+    return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if len(hashes) else None
 
 
 def document_sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Per row of ``docs``: size and id of its shingle set, and how the set is joined unless an earlier row of the batch had it."""
-    parts = pa.list_(pa.struct([("size_class", pa.int64()), ("keys", pa.list_(pa.int64())), ("bits", pa.binary())]))
+    """Per row of ``docs``: size and id of its shingle set, and its signature in each size class unless an earlier row of the batch had it."""
+    parts = pa.list_(pa.struct([("size_class", pa.int64()), ("bits", pa.binary())]))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64()] * 4 + [parts, pa.int64()]
@@ -117,13 +124,11 @@ def document_sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
             rows, seen = [], set()
             for doc, text_key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
                 found = shingles(text.as_py(), width)
-                set_id = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
-                classes = [] if set_id in seen or not len(found) else join_classes(found, percent)
+                set_id = set_id_of(found)
+                new = [] if set_id in seen or not len(found) else join_classes(len(found), percent)
+                classes = [{"size_class": g, "bits": signature(found, largest).tobytes()} for g, largest, _ in new]
                 seen.add(set_id)
                 rows.append((doc, text_key, len(found), set_id, classes, int(found[0] >> np.uint64(1)) if len(found) else None))
-                if len(rows) == 1000:
-                    yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
-                    rows = []
             if rows:
                 yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
 
@@ -131,6 +136,30 @@ def document_sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
     return wanted.mapInArrow(convert, SETS_SCHEMA)
 
 
+def set_keys(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """A row for each key of each set. They are many, so they are made on the way to their join and never stored."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys, held, seen = [], [], 0, set()
+            for k, text in enumerate(batch["text"], 1):
+                found = shingles(text.as_py(), width)
+                set_id = set_id_of(found)
+                if len(found) and set_id not in seen:
+                    seen.add(set_id)
+                    for g, _, differ in join_classes(len(found), percent):
+                        keys.append(part_keys(found, g, differ))
+                        rows.append((set_id, g, len(keys[-1])))
+                        held += len(keys[-1])
+                if rows and (held >= 500_000 or k == batch.num_rows):
+                    ids, classes, counts = np.array(rows, dtype=np.int64).T
+                    columns = [np.repeat(ids, counts), np.repeat(classes, counts), np.concatenate(keys)]
+                    yield pa.record_batch(list(map(pa.array, columns)), names=["set_id", "size_class", "key"])
+                    rows, keys, held = [], [], 0
+
+    return docs.select("text").mapInArrow(convert, KEYS_SCHEMA)
+
+
 @dataclasses.dataclass
 class Node:
     """A range of the ordered sets with what bounds their overlap with others."""
@@ -297,15 +326,15 @@ def link_blocks(members: DataFrame, percent: int, width: int) -> DataFrame:
 def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int, block_shingles: int) -> DataFrame:
     """Connected groups of different but similar sets: ``node`` (a set id) and ``label`` (the smallest of its group)."""
     spark = docs.sparkSession
-    keys = sets.select("set_id", F.explode("classes").alias("c")).select("set_id", "c.size_class", F.explode("c.keys").alias("key"))
     smallest = F.min("set_id").over(Window.partitionBy("key"))
-    met = keys.withColumn("bucket", smallest).where("set_id != bucket").select("bucket", "size_class", "set_id").distinct()
+    met = set_keys(docs, percent, width).withColumn("bucket", smallest).where("set_id != bucket").select("bucket", "size_class", "set_id").distinct()
     buckets = workspace(spark, "similar-sets")
     met.write.parquet(buckets)
     met = spark.read.parquet(buckets)
     met = met.unionByName(met.select("bucket", "size_class", F.col("bucket").alias("set_id")).distinct())
     signatures = (
         sets.where("size(classes) > 0")
+        .select("set_id", "n_shingles", "first", "classes")
         .dropDuplicates(["set_id"])
         .select("set_id", "n_shingles", "first", F.explode("classes").alias("c"))
         .select("set_id", "n_shingles", "first", "c.size_class", "c.bits")
