@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)",
     re.S | re.I,
 )
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -100,16 +100,13 @@ def leaf_blocks(page: str) -> list[Block]:
                 links = 0 if token[2] else 1
             elif tag == "br":
                 parts.append(" ")
-            if not token[2] and LABEL.search(token[4]) is None or token[2] or tag in VOID:
-                continue
+            continue
         end_block()
         if token[2]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
                 del stack[depth:]
         elif tag not in VOID and not token[4].endswith("/"):
-            if tag in INLINE:
-                continue
             if stack[-1][0] == tag == "p":
                 stack.pop()
             stack.append((tag, stack[-1][1] | clues(tag, token[4])))

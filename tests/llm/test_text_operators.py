@@ -225,6 +225,16 @@ PAGE = """<html><head><title>t</title><script>var x = "</p><p>no</p>";</script><
 {extra}<p>Last paragraph, which ends the story number {n}.</p></{tag}><footer>&copy; 2020 owner</footer>"""
 
 
+@pytest.mark.parametrize("page, blocks", [
+    ('<p>The <a class="ref">river</a> is <span id=x>very</span>\n long.</p>', ["The river is very long."]),
+    ("<p title=it's>One</p><p title = 'a > b'>Two</p><p alt=\"it's\">Three</p>", ["One", "Two", "Three"]),
+    ('<div>a<br class="x">b<p>c', ["a b", "c"]),
+    ("<p>open <a href='", ["open"]),
+])
+def test_blocks_end_at_block_tags_only(page, blocks):
+    assert [b.text for b in html_extraction.leaf_blocks(page)] == blocks
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     pages = [(k, PAGE.format(ad="ad", tag="article", n=k, extra="")) for k in range(20)]
     field = html_extraction.train_field(spark.createDataFrame(pages, "page_id long, html string"))
