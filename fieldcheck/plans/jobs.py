@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..model import load_model
-from ..operators import accounts, analysis, dashboard, graph, inspections, learning, measures, planning, quality
+from ..operators import analysis, dashboard, graph, inspections, learning, measures, planning, quality
 from ..operators import reliability, reports, timeliness, transforms
 from ..sources.store import workspace
 from . import integration, pipelines

@@ -176,7 +176,6 @@ def test_overdue_visits_are_shared_evenly_with_few_trips(spark, request, which):
         if not crew:
             assert {r.TechnicianID for r in mine} == {None}
             continue
-        work = Counter({t: 0 for t in crew}) + Counter()
         work = {t: sum(r.TechnicianID == t for r in mine) for t in crew}
         assert sum(work.values()) == len(mine) and max(work.values()) - min(work.values()) <= 1
         assert len({(r.SiteID, r.TechnicianID) for r in mine}) <= len({r.SiteID for r in mine}) + len(crew) - 1
