@@ -33,15 +33,16 @@ def keep_bitmaps(
 ) -> DataFrame:
     """Bitmaps of the lines that documents keep once those found in ``min_docs`` documents or more are dropped.
 
-    Returns ``row_key`` and ``keep``, a map from a line's position divided by 64
-    to 64 bits, one for each line that stays. Documents that lose nothing have no
-    row, and stretches of 64 lines that lose nothing have no entry. Keys of fewer
+    Returns ``row_key`` and ``keep``, an array with one bit for each line, 64 to a
+    number, set where the line stays. Documents that lose nothing have no row, and
+    the array ends with the last line that is lost. Keys of fewer
     than ``shortest`` code points are never dropped. A line that many documents
     share is counted in ``salts`` groups of documents. With ``keep_one``, the
     document whose key has the smallest hash keeps the line.
     """
     spark = docs.sparkSession
-    lines = docs.select(row_key(docs).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    keyed = docs.select(row_key(docs).alias("row_key"), "text")  # before the split: one hash of a text, not one a line
+    lines = keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     keys = lines.select("row_key", "position", line_key(F.col("line")).alias("key")).where(F.length("key") >= shortest)
     hashed = keys.select(
         F.unhex(F.md5("key")).alias("line"), F.pmod(F.xxhash64("row_key"), F.lit(salts)).alias("salt"), "row_key", "position"
@@ -61,12 +62,16 @@ def keep_bitmaps(
     dropped = occurrences.join(totals.where(F.col("docs") >= min_docs).drop("docs"), ["line", "salt"])
     if keep_one:
         dropped = dropped.where(F.xxhash64("row_key") != F.col("owner"))
-    return (
+    words = (
         dropped.groupBy("row_key", F.expr("position div 64").alias("word"))
         .agg(F.bitwise_not(F.bit_or(F.expr("shiftleft(1L, position % 64)"))).alias("bits"))
         .groupBy("row_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
     )
+    # stretches that lose nothing are filled in, so that a line's bit is found by its position alone
+    filled = """flatten(transform(words, (w, k) -> concat(
+        array_repeat(-1L, cast(w.word - if(k = 0, -1L, words[k - 1].word) - 1 as int)), array(w.bits))))"""
+    return words.select("row_key", F.expr(filled).alias("keep"))
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, shortest: int = 1, keep_one: bool = False) -> DataFrame:
@@ -84,7 +89,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, shortest: int = 1, ke
     marked = texts.withColumn("row_key", row_key(texts)).join(bitmaps, "row_key", "left")
     split = marked.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
     kept = F.expr(
-        "filter(split(text, '\\n'), (line, k) -> coalesce(getbit(keep[k div 64], cast(k % 64 as int)), 1) = 1)"
+        "filter(split(text, '\\n'), (line, k) -> coalesce(getbit(get(keep, cast(k div 64 as int)), k % 64), 1) = 1)"
     )
     some = split.withColumn("keep", F.when(F.col("keep").isNotNull(), F.struct(kept.alias("lines"))))
     return some.withColumns(

@@ -126,6 +126,15 @@ def test_common_lines_are_dropped(docs, texts, empty):
     assert line_dedup.drop_common_lines(empty).count() == 0
 
 
+def test_common_lines_are_dropped_from_a_text_of_very_many_lines(spark):
+    own = [f"own {k}" for k in range(400_000)]
+    lines = [x for k, line in enumerate(own) for x in ((line, "shared") if k % 1000 == 999 else (line,))]
+    docs = spark.createDataFrame([(0, "\n".join(lines))] + [(k, "shared") for k in range(1, 10)], "doc_id long, text string")
+    found = line_dedup.drop_common_lines(docs).where("doc_id = 0").first()
+    assert (found.n_lines, found.n_dropped) == (400_400, 400)
+    assert found.text == "\n".join(own)
+
+
 def test_one_of_many_copies_passes_the_line_and_copy_stages_whole(spark):
     copied = "\n".join(["***", sentence(1, 40), sentence(2, 30), "***", sentence(3, 50)])
     rows = [(k, copied) for k in range(25)] + [(k, f"Shared line\n{sentence(k, 20)}") for k in range(25, 40)]
