@@ -113,6 +113,7 @@ technician_work_sessions = _over_tables(inspections.technician_work_sessions)
 sample_inspections_for_audit = _over_tables(inspections.sample_inspections_for_audit)
 predict_inspection_failure = _over_tables(learning.predict_inspection_failure)
 forecast_monthly_incidents = _over_tables(learning.forecast_monthly_incidents)
+group_incident_causes = _over_tables(learning.group_incident_causes)
 deficiency_outlier_technicians = _over_tables(analysis.deficiency_outlier_technicians)
 dedupe_inspections = _over_tables(inspections.dedupe_inspections)
 latest_inspection_per_equipment = _over_tables(inspections.latest_inspection_per_equipment)

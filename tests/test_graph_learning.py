@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -111,3 +113,39 @@ def test_forecast_beats_the_overall_mean_on_held_out_months(spark, mid_dir):
             err_fc += abs(fc[(industry, month.strftime("%Y-%m"))] - y)
             err_mean += abs(mean - y)
     assert err_fc <= err_mean * 1.5
+
+
+def test_incident_causes_are_grouped_by_words_that_occur_together(spark):
+    themes = [
+        "valve leak corrosion pipe seal rust".split(),
+        "battery wiring surge fuse power outage".split(),
+        "cooking grease smoke kitchen stove oven".split(),
+    ]
+    rng = random.Random(3)
+    rows = [(k, " the ".join(rng.sample(themes[min(k % 6, 3) % 3], 3)).capitalize() + ".") for k in range(600)]
+    odd = [(600, None), (601, ""), (602, "12 - ?"), (603, "The and of"), (604, "RUST, Valve"), (604, "RUST, Valve")]
+    incidents = spark.createDataFrame(rows + odd, "IncidentID long, RootCause string")
+    found = L.group_incident_causes(Model(incidents=incidents), groups=6).collect()
+    assert sorted(r.IncidentID for r in found) == sorted(k for k, _ in rows + odd)
+    group = {r.IncidentID: r for r in found}
+    assert all(group[k].CauseGroup is None and group[k].GroupIncidents is None for k in range(600, 604))
+    sizes = Counter(r.CauseGroup for r in found if r.CauseGroup)
+    main = {}
+    for number in sizes:
+        inside = Counter(min(k % 6, 3) % 3 for k in range(600) if group[k].CauseGroup == number)
+        main[number], most = inside.most_common(1)[0]
+        assert most >= 0.95 * inside.total()
+        terms = next(r.CauseTerms for r in found if r.CauseGroup == number).split(", ")
+        assert set(terms[:3]) <= set(themes[main[number]])
+    assert set(main.values()) == {0, 1, 2} and main[group[604].CauseGroup] == 0
+    assert {r.CauseGroup: r.GroupIncidents for r in found if r.CauseGroup} == sizes
+    numbers = range(1, len(sizes) + 1)
+    assert [sizes[g] for g in numbers] == sorted(sizes.values(), reverse=True)
+    shares = {r.CauseGroup: r.RunningSharePct for r in found if r.CauseGroup}
+    assert [shares[g] for g in numbers] == pytest.approx([100 * sum(sizes[h] for h in range(1, g + 1)) / 602 for g in numbers])
+
+
+def test_incidents_without_any_cause_have_no_group(spark):
+    none = spark.createDataFrame([(1, None)], "IncidentID long, RootCause string")
+    assert [tuple(r) for r in L.group_incident_causes(Model(incidents=none)).collect()] == [(1, None, None, None, None)]
+    assert L.group_incident_causes(Model(incidents=none.limit(0))).count() == 0
