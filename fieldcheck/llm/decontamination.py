@@ -143,7 +143,10 @@ def overlaps(texts: list[str | None], blocks: list, width: int) -> list[tuple]:
 
 
 def benchmark_blocks(benchmark: DataFrame, width: int, block_bytes: int) -> list:
-    """The items as broadcasts of about ``block_bytes`` of text each, so that no task holds more than one at a time."""
+    """The items as broadcasts of about ``block_bytes`` of text each, so that the driver prepares one block at a time.
+
+    A Python worker keeps every block that it has read: the whole benchmark must fit its memory.
+    """
     spark = benchmark.sparkSession
     items = benchmark.select(F.coalesce(benchmark["item_id"].cast("string"), F.lit("")).alias("item"), "text").dropna()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -168,7 +171,7 @@ def find_overlaps(
     of a shorter one. The struct holds ``n_words``, ``n_hit`` (words within any
     passage), ``items`` (ids of the items with passages in the document, as
     sorted strings), and the longest verbatim match: its length, its first word
-    and its item. Null or empty texts have no words; items without words never
+    and its item; matches that hold no whole passage are not looked for. Null or empty texts have no words; items without words never
     match; a null item id counts as an empty string. Rows and columns are kept.
     """
     blocks = benchmark_blocks(benchmark, width, block_bytes)
