@@ -30,15 +30,16 @@ def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> list:
 
 
 def join_hot_keys_apart(
-    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", share: float = 0.01
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", share: float = 0.01, hot: list | None = None
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with the rows of hot keys joined against a broadcast of their dimension rows.
 
-    ``dim`` must hold each key at most once; ``how`` is ``inner`` or ``left``.
+    ``dim`` must hold each key at most once; ``how`` is ``inner`` or ``left``. Where
+    ``fact`` is costly to compute, pass the ``hot_keys`` of the table it comes from.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep the fact's rows apart by key")
-    hot = hot_keys(fact, key, share)
+    hot = hot_keys(fact, key, share) if hot is None else hot
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

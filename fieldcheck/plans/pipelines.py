@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exprs import DateLike, next_due, status_for
-from ..functions.joins import join_hot_keys_apart
+from ..functions.joins import hot_keys, join_hot_keys_apart
 from ..model import Model, conform
 from ..operators import dashboard as V
 from ..operators import quality as Q
@@ -268,7 +268,8 @@ def validate_inspections(m: Model, notes_width: int = 500) -> DataFrame:
     techs = m.technicians.select("TechnicianID").where(F.col("TechnicianID").isNotNull()).distinct().withColumn("_t", F.lit(True))
     groups = m.inspections.groupBy(*INSPECTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     # one technician (a crew account) may hold a large share of all rows: join its rows apart
-    flagged = join_hot_keys_apart(groups.join(items, "EquipmentID", "left"), techs, "TechnicianID", "left")
+    busy = hot_keys(m.inspections, "TechnicianID")
+    flagged = join_hot_keys_apart(groups.join(items, "EquipmentID", "left"), techs, "TechnicianID", "left", hot=busy)
     first_reason = (
         F.when(F.col("_e").isNull(), F.lit(REASONS[0]))
         .when(F.col("_t").isNull(), F.lit(REASONS[1]))
