@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..sources.store import workspace
+from ..sources.store import workspace, write_step
 
 SETS_SCHEMA = (
     "doc_id long, text_key long, n_shingles long, set_id long, "
@@ -328,26 +328,26 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int, bloc
     spark = docs.sparkSession
     smallest = F.min("set_id").over(Window.partitionBy("key"))
     met = set_keys(docs, percent, width).withColumn("bucket", smallest).where("set_id != bucket").select("bucket", "size_class", "set_id").distinct()
-    buckets = workspace(spark, "similar-sets")
-    met.write.parquet(buckets)
-    met = spark.read.parquet(buckets)
+    met = write_step(met, workspace(spark, "similar-sets"))
     met = met.unionByName(met.select("bucket", "size_class", F.col("bucket").alias("set_id")).distinct())
     signatures = (
         sets.where("size(classes) > 0")
         .select("set_id", "n_shingles", "first", "classes")
         .dropDuplicates(["set_id"])
-        .select("set_id", "n_shingles", "first", F.explode("classes").alias("c"))
-        .select("set_id", "n_shingles", "first", "c.size_class", "c.bits")
     )
-    members = met.join(signatures, ["set_id", "size_class"]).repartition("bucket", "size_class")
+    # joined by set alone, so that signatures are shuffled once, and then reduced to that of the bucket's class
+    bits = F.filter("classes", lambda c: c["size_class"] == F.col("size_class"))[0]["bits"]
+    members = (
+        met.join(signatures, "set_id")
+        .select("bucket", "size_class", "set_id", "n_shingles", "first", bits.alias("bits"))
+        .repartition("bucket", "size_class")
+    )
     near = link_buckets(members.sortWithinPartitions("bucket", "size_class"), percent).distinct()
     # a set in many buckets is linked to the smallest set it met, and so are the others that it met
     low = F.min("dst").over(Window.partitionBy("src"))
     near = near.withColumn("low", low).select(F.explode(F.array(F.struct("src", "low"), F.struct(F.col("dst").alias("src"), "low"))).alias("e"))
     near = near.select("e.src", F.col("e.low").alias("dst")).where("src != dst").distinct()
-    candidates = workspace(spark, "similar-sets")
-    near.write.parquet(candidates)
-    near = spark.read.parquet(candidates)
+    near = write_step(near, workspace(spark, "similar-sets"))
     groups = connected_components(near.select(F.explode(F.array("src", "dst")).alias("node")), near)
 
     chosen = (
@@ -358,11 +358,10 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int, bloc
     )
     weights = chosen.groupBy("label").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     own = docs.select(docs["doc_id"].cast("long").alias("own_id"), F.xxhash64("text").alias("own_key"), "text")
-    stored = workspace(spark, "similar-sets")
-    chosen.join(weights, "label").join(
+    texts = chosen.join(weights, "label").join(
         own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
-    ).select("set_id", "label", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("part"), "text").write.parquet(stored)
-    members = spark.read.parquet(stored)
+    ).select("set_id", "label", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("part"), "text")
+    members = write_step(texts, workspace(spark, "similar-sets"))
 
     # the first set of a group joins each of its blocks, so that blocks of one large group of near copies connect
     everywhere = F.when(F.col("set_id") == F.col("label"), F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -370,9 +369,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int, bloc
     edges = link_blocks(
         members.select("label", "set_id", "text", parts.alias("p")).withColumn("block", F.struct("label", "p")), percent, width
     )
-    found = workspace(spark, "similar-sets")
-    edges.write.parquet(found)
-    edges = spark.read.parquet(found)
+    edges = write_step(edges, workspace(spark, "similar-sets"))
     linked = connected_components(groups.select("node"), edges)
 
     # sets of split groups that are not linked to the first set yet must also meet the other blocks
@@ -405,9 +402,7 @@ def similar_documents(
     has other ids. Sets are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    path = workspace(spark, "shingle-sets")
-    document_sets(docs, percent, width).write.parquet(path)
-    sets = spark.read.parquet(path)
+    sets = write_step(document_sets(docs, percent, width), workspace(spark, "shingle-sets"))
     linked = linked_sets(docs, sets, percent, width, block_shingles)
     group = F.coalesce("label", "set_id").alias("group")
     rows = sets.join(linked, sets["set_id"] == linked["node"], "left").select("doc_id", "n_shingles", group)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.store import workspace
+from ..sources.store import workspace, write_step
 
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -48,12 +48,12 @@ def keep_bitmaps(
         F.unhex(F.md5("key")).alias("line"), F.pmod(F.xxhash64("row_key"), F.lit(salts)).alias("salt"), "row_key", "position"
     )
     path = workspace(spark, "line-occurrences")
-    hashed.write.parquet(f"{path}/hashes")  # ranges are found by a pass of its own, which must not split the texts again
+    # ranges are found by a pass of its own, which must not split the texts again
+    hashes = write_step(hashed, f"{path}/hashes")
     stream = Window.partitionBy("line", "salt").orderBy("row_key", "position")
-    spark.read.parquet(f"{path}/hashes").repartitionByRange("line", "salt").withColumn(
-        "first", ~F.lag("row_key").over(stream).eqNullSafe(F.col("row_key"))
-    ).write.parquet(f"{path}/sorted")
-    occurrences = spark.read.parquet(f"{path}/sorted")
+    first = ~F.lag("row_key").over(stream).eqNullSafe(F.col("row_key"))
+    ranges = hashes.repartitionByRange("line", "salt").withColumn("first", first)
+    occurrences = write_step(ranges, f"{path}/sorted")
 
     owner = F.min(F.xxhash64("row_key")) if keep_one else F.lit(None)
     counts = occurrences.groupBy("line", "salt").agg(F.count_if("first").alias("docs"), owner.alias("owner"))

@@ -254,3 +254,13 @@ def test_daily_run_is_taken_up_after_a_stop(spark, small_dir, where, monkeypatch
     assert sorted(os.listdir(f"{where}/exports/{[r for r in runs if r.startswith('run=')][0]}")) == sorted(R.REPORTS)
     P.daily_reporting_run(m, where)  # the next run is a new one
     assert len([r for r in os.listdir(f"{where}/exports") if r.startswith("run=")]) == 2
+
+
+def test_steps_leave_nothing_of_their_shuffles(spark, where):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, was = shuffled(), spark.conf.get(setting)
+    back = S.write_step(spark.range(1000).repartition(5, "id"), f"{where}/step")
+    assert shuffled() <= before and spark.conf.get(setting) == was
+    assert bag(back) == [(i,) for i in sorted(range(1000), key=str)]
