@@ -4,6 +4,7 @@ import os
 import uuid
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,3 +178,15 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, odd_dir, where, item
             m.inspections.where(F.trunc("LoggedAt", "quarter") == F.lit(quarter)).repartition(1).write.mode("append").parquet(f"{where}/feed")
         A.run_failure_alerts(spark, f"{where}/feed", m.equipment, f"{where}/alerts", f"{where}/checkpoint", items, files)
     assert expected and bag(A.read_failure_alerts(spark, f"{where}/alerts")) == sorted(expected, key=str)
+
+
+def test_sites_that_share_a_state_raise_their_own_alerts():
+    failure = lambda site, quarter, item, day: (site, quarter, item, pd.Timestamp(2026, 1, day), False)
+    columns = ["SiteID", "Quarter", "EquipmentID", "LoggedAt", "alerted"]
+    batch = lambda *rows: pd.DataFrame([failure(*r) for r in rows], columns=columns)
+    none = batch().drop(columns="LoggedAt")
+    alerts, known = A.add_failures(none, batch((1, 10, 5, 9), (1, 10, 6, 4), (1, 11, 5, 4), (2, 10, 7, 4)), items=2)
+    assert alerts.values.tolist() == [[1, 10, pd.Timestamp(2026, 1, 9)]] and len(known) == 3
+    alerts, known = A.add_failures(known, batch((1, 10, 8, 12), (2, 10, 7, 12), (1, 11, 9, 14), (1, 11, 8, 13)), items=2)
+    assert alerts.values.tolist() == [[1, 11, pd.Timestamp(2026, 1, 13)]]
+    assert sorted(known[["SiteID", "Quarter", "alerted"]].values.tolist()) == [[1, 10, True], [1, 11, True], [2, 10, False]]
