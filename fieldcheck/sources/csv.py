@@ -105,12 +105,15 @@ def csv_field(name: str, dtype: T.DataType) -> Column:
     )
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, single_file: bool = False) -> None:
+def write_csv(
+    df: DataFrame, path: str, order_by: Sequence[str] | None = None, single_file: bool = False, rows_per_file: int = 1_000_000
+) -> None:
     """Write ``df`` as headed UTF-8 CSV at ``path`` (a new folder), rows sorted by ``order_by`` if given.
 
     A sorted write keeps the order across part files (part numbers follow the
     sort ranges). ``single_file`` sorts and writes in one task, which is meant for
-    reports whose size does not grow with the data.
+    reports whose size does not grow with the data. All others are cut into files of
+    ``rows_per_file``, since a reader must take each file whole: texts may span lines.
     """
     out = df.repartition(1) if single_file else df
     if order_by:
@@ -118,10 +121,11 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, s
     line = F.concat_ws(",", *(csv_field(f.name, f.dataType) for f in df.schema))
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # within the part file
     header = ",".join(df.columns)
+    first = F.col("place") == 0 if single_file else F.col("place") % rows_per_file == 0
     headed = out.select(line.alias("line"), place.alias("place")).select(
-        F.when(F.col("place") == 0, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("value")
+        F.when(first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("value")
     )
-    headed.write.mode("errorifexists").text(path)
+    headed.write.mode("errorifexists").option("maxRecordsPerFile", 0 if single_file else rows_per_file).text(path)
     if df.sparkSession.read.text(path).isEmpty():
         df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(path)
 

@@ -256,6 +256,18 @@ def test_daily_run_is_taken_up_after_a_stop(spark, small_dir, where, monkeypatch
     assert len([r for r in os.listdir(f"{where}/exports") if r.startswith("run=")]) == 2
 
 
+def test_large_exports_are_cut_into_files_with_headers(spark, where):
+    # made-up customer names with line breaks, for which a file cannot be split when read
+    rows = [(i, f"two\nlines {i}", "Retail", "North", "Annual") for i in range(10)]
+    df = spark.createDataFrame(rows, TABLES["customers"].struct).coalesce(1)
+    C.write_csv(df, f"{where}/customers", rows_per_file=4)
+    files = sorted(Path(f"{where}/customers").glob("part-*"))
+    assert [f.read_text().count("CustomerName") for f in files] == [1, 1, 1]
+    assert bag(C.read_csv_table(spark, f"{where}/customers", "customers")) == bag(df)
+    C.write_csv(df, f"{where}/one", single_file=True, rows_per_file=4)
+    assert len(list(Path(f"{where}/one").glob("part-*"))) == 1
+
+
 def test_steps_leave_nothing_of_their_shuffles(spark, where):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
