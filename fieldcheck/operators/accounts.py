@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import name_key
-from ..functions.joins import join_hot_keys_apart
 from ..model import Model
 from ..schema import RELATIONSHIPS, TABLES
 
@@ -99,21 +98,33 @@ def count_links(m: Model) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def find_broken_references(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+def lost_parents(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The values of ``column`` in ``rows`` that meet no whole row of ``parent``, each with the reference that is ``lost``.
+
+    ``parent`` has ``column`` and ``broken`` of :func:`find_broken_references`. A NULL
+    ``lost`` means that the parent itself is missing.
+    """
+    state = parent.where(F.col(column).isNotNull()).select(column, F.struct("broken").alias("state"))
+    named = rows.where(F.col(column).isNotNull()).select(column).distinct().join(state, column, "left")
+    return named.where("state is null or state.broken is not null").select(column, F.col("state.broken").alias("lost"))
+
+
+def find_broken_references(rows: DataFrame, table: str, lost: dict[str, DataFrame]) -> DataFrame:
     """``rows``, one per key, with ``broken``: the reference at which the chain of parents breaks and the value there, or NULL.
 
-    ``parents`` has the result of this function for each table that ``table`` refers
-    to. A NULL reference is broken. Of several broken chains the first in the order
-    of the relationships counts.
+    ``lost`` has the result of :func:`lost_parents` for each reference of ``table``.
+    Where it is stored and small, no row moves to find its parents. A NULL reference
+    is broken. Of several broken chains the first in the order of the relationships
+    counts.
     """
-    key = TABLES[table].key
-    checked = rows.dropDuplicates([key])
+    checked = rows.dropDuplicates([TABLES[table].key])
     found = []
     for rel in (r for r in RELATIONSHIPS if r.child == table):
         mark = f"_{rel.parent}"
-        state = parents[rel.parent].where(F.col(rel.column).isNotNull()).select(rel.column, F.struct("broken").alias(mark))
-        checked = join_hot_keys_apart(checked, state, rel.column, "left")
+        values = lost[rel.column].select(rel.column, F.struct("lost").alias(mark))
+        checked = checked.join(values, rel.column, "left")
         here = F.struct(F.lit(f"{table}.{rel.column}").alias("reference"), F.col(rel.column).alias("value"))
-        found.append(F.when(F.col(mark).isNull(), here).otherwise(F.col(mark)["broken"]))
+        is_lost = F.col(mark).isNotNull() | F.col(rel.column).isNull()
+        found.append(F.when(is_lost, F.coalesce(F.col(mark)["lost"], here)))
     none = F.lit(None).cast("struct<reference: string, value: bigint>")
     return checked.select(*TABLES[table].column_names, F.coalesce(*found, none).alias("broken"))

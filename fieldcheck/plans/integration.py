@@ -16,7 +16,7 @@ from ..functions.exprs import month_label, to_date_value
 from ..model import Model, conform
 from ..operators import accounts as K
 from ..operators import history as H
-from ..schema import EQUIPMENT, TABLES
+from ..schema import EQUIPMENT, RELATIONSHIPS, TABLES
 from ..sources import csv as C
 from ..sources.store import append, current_snapshot, new_id, publish, read_published, table_path
 
@@ -105,7 +105,12 @@ def publish_consistent_tables(m: Model, location: str) -> DataFrame:
     spark = m.customers.sparkSession
     checked, held = {}, []
     for name in PARENTS_FIRST:
-        publish(K.find_broken_references(m.table(name), name, checked), location, f"{name}_checked")
+        lost = {}
+        for rel in (r for r in RELATIONSHIPS if r.child == name):
+            stored = f"{name}_{rel.parent}_lost"
+            publish(K.lost_parents(m.table(name), rel.column, checked[rel.parent]), location, stored)
+            lost[rel.column] = read_published(spark, location, stored)
+        publish(K.find_broken_references(m.table(name), name, lost), location, f"{name}_checked")
         checked[name] = read_published(spark, location, f"{name}_checked")
         publish(checked[name].where("broken is null").drop("broken"), location, name)
         publish(checked[name].where("broken is not null"), location, f"{name}_set_aside")

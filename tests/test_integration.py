@@ -190,3 +190,11 @@ def test_sites_that_share_a_state_raise_their_own_alerts():
     alerts, known = A.add_failures(known, batch((1, 10, 8, 12), (2, 10, 7, 12), (1, 11, 9, 14), (1, 11, 8, 13)), items=2)
     assert alerts.values.tolist() == [[1, 11, pd.Timestamp(2026, 1, 13)]]
     assert sorted(known[["SiteID", "Quarter", "alerted"]].values.tolist()) == [[1, 10, True], [1, 11, True], [2, 10, False]]
+
+
+def test_rows_do_not_move_to_find_their_parents(spark, where):
+    m = frames(spark, fixture_rows())
+    N.publish_consistent_tables(m, where)
+    lost = {c: S.read_published(spark, where, f"inspections_{p}_lost") for c, p in (("EquipmentID", "equipment"), ("TechnicianID", "technicians"))}
+    plan = K.find_broken_references(m.inspections, "inspections", lost)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, "only to find repeated keys"
