@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import half_up, is_status, month_label
 from ..model import Model
 from ..schema import FAIL, INSPECTIONS
+from ..sources.store import workspace, write_step
 
 INSPECTION_COLUMNS = INSPECTIONS.column_names
 REPEAT_KEYS = ["EquipmentID", "TechnicianID", "InspectionDate", "Result"]
@@ -217,12 +218,17 @@ def sample_inspections_for_audit(
     bucket holds the k-th value. Records below it are taken whole, and only that
     bucket is cut again, ``levels`` times; the records left in the last boundary
     bucket (about ``N / buckets ** levels`` per technician) are ranked row by row.
+
+    Records and the figures of each technician are stored on the way. The figures are
+    few, so Spark sends them to the records instead of sorting these by technician.
     """
+    spark, size = m.inspections.sparkSession, m.inspections.count()
+    path = workspace(spark, "audit-sample")
     # every level reads the records again: store them once (narrow rows) instead of recomputing
-    records = (
-        distinct_records(m.inspections, "TechnicianID", "InspectionDate", "Result")
-        .withColumn("_u", _uniform(seed, F.col("InspectionID")))
-        .checkpoint(eager=True)
+    records = write_step(
+        distinct_records(m.inspections, "TechnicianID", "InspectionDate", "Result").withColumn("_u", _uniform(seed, F.col("InspectionID"))),
+        f"{path}/records",
+        size,
     )
     share = Fraction(fraction).limit_denominator(1_000_000)  # one third stays one third
     scaled = F.lit(share.numerator).cast("long") * F.col("_n")
@@ -232,11 +238,12 @@ def sample_inspections_for_audit(
         F.lit(0.0).alias("_lo"),
         F.lit(1.0).alias("_width"),
     )
+    need = write_step(need, f"{path}/need", size)
     cols = ["InspectionID", "TechnicianID", "InspectionDate", "Result"]
     taken: list[DataFrame] = []
     candidates = records
     by_bucket = Window.partitionBy("TechnicianID").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    for _ in range(levels):
+    for level in range(levels):
         tagged = candidates.join(need, "TechnicianID", "inner").withColumn(
             "_b",
             F.least(
@@ -263,6 +270,7 @@ def sample_inspections_for_audit(
                 (F.col("e._width") / F.lit(buckets)).alias("_width"),
             )
         )
+        edges = write_step(edges, f"{path}/edges-{level}", size)
         marked = tagged.drop("_need", "_lo", "_width").join(edges, "TechnicianID", "inner")
         taken.append(marked.where(F.col("_b") < F.col("_edge")).select(*cols))
         candidates = marked.where(F.col("_b") == F.col("_edge")).select(*cols, "_u")
@@ -277,7 +285,7 @@ def sample_inspections_for_audit(
     out = last
     for part in taken:
         out = out.unionByName(part)
-    return out
+    return write_step(out, f"{path}/sample", size)
 
 
 DEDUPE_INSPECTIONS_SQL = """

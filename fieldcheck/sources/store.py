@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,23 +42,47 @@ def workspace(spark: SparkSession, purpose: str = "fieldcheck") -> str:
     return f"{base.rstrip('/')}/{purpose}/{new_id()}"
 
 
-def write_step(df: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for what runs inside, and are put back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def sized_tasks(spark: SparkSession, rows: int, rows_per_task: int = 500_000) -> dict[str, str]:
+    """Settings under which a task gets about ``rows_per_task`` of ``rows`` narrow rows, however many there are.
+
+    Spark joins small shuffle partitions by their compressed size, which says little
+    about the memory that sorted keys and dates take once they are read.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "32m",
+    }
+
+
+def write_step(df: DataFrame, path: str, rows: int | None = None) -> DataFrame:
     """Write an intermediate table to the new folder ``path`` and return it read back.
 
     What the write shuffled is removed from the executors' disks as soon as it is
     done, not when the driver next collects garbage. So a job of many steps needs
-    disk for its largest step, not for all of them.
+    disk for its largest step, not for all of them. With ``rows``, the size of the
+    largest table in it, the step runs in :func:`sized_tasks`.
     """
-    spark, key = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
+    spark = df.sparkSession
+    tasks = {} if rows is None else sized_tasks(spark, rows)
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"} | tasks):
         df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
     return spark.read.parquet(path)
 
 
