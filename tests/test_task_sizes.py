@@ -9,6 +9,7 @@ import pytest
 from fixture import frames
 
 from fieldcheck.operators.inspections import sample_inspections_for_audit
+from fieldcheck.operators.reliability import build_failure_features
 from fieldcheck.sources import store
 
 
@@ -46,3 +47,8 @@ def test_audit_sample_is_drawn_in_tasks_sized_by_inspections(model, sized):
     drawn = sample_inspections_for_audit(model, 0.1).groupBy("TechnicianID").count()
     assert sorted(tuple(r) for r in drawn.collect()) == [(0, 10), (1, 10), (2, 10)]
     assert set(sized) == {300}
+
+
+def test_failure_features_are_made_in_tasks_sized_by_inspections(model, sized):
+    assert build_failure_features(model).count() == 300
+    assert sized == [300]
