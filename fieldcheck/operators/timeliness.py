@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import DateLike, as_of_date, month_label
 from ..model import Model
 from ..schema import DEFAULT_AS_OF, DEFAULT_CYCLE_DAYS
+from ..sources.store import workspace, write_step
 from .inspections import REPEAT_KEYS
 
 PER_VISIT = "Per-Visit"
@@ -19,7 +20,8 @@ def technician_on_time_rate(m: Model, cycle_days: int = DEFAULT_CYCLE_DAYS) -> D
     An item is due ``cycle_days`` after its previous inspected day, whoever did it,
     or after installation. Inspections entered again count once. Technicians with
     the same rate share a rank; unknown ones have no row, but their inspections
-    still set the next due dates.
+    still set the next due dates. The result is stored, in tasks sized by the number
+    of inspections.
     """
     rows = (
         m.inspections.select(*REPEAT_KEYS).distinct()
@@ -45,9 +47,10 @@ def technician_on_time_rate(m: Model, cycle_days: int = DEFAULT_CYCLE_DAYS) -> D
     ranks = rates.select(
         "InspectionMonth", "OnTimeRate", (1 + F.coalesce(F.sum("technicians").over(above), F.lit(0))).cast("int").alias("MonthRank")
     )
-    return monthly.join(ranks, ["InspectionMonth", "OnTimeRate"]).select(
+    rated = monthly.join(ranks, ["InspectionMonth", "OnTimeRate"]).select(
         "TechnicianID", "InspectionMonth", "Inspections", "OnTimeInspections", "OnTimeRate", "MonthRank"
     )
+    return write_step(rated, workspace(rated.sparkSession, "on-time-rate"), m.inspections.count())
 
 
 def billable_site_visits(m: Model) -> DataFrame:

@@ -10,6 +10,7 @@ from fixture import frames
 
 from fieldcheck.operators.inspections import sample_inspections_for_audit
 from fieldcheck.operators.reliability import build_failure_features
+from fieldcheck.operators.timeliness import technician_on_time_rate
 from fieldcheck.sources import store
 
 
@@ -52,3 +53,8 @@ def test_audit_sample_is_drawn_in_tasks_sized_by_inspections(model, sized):
 def test_failure_features_are_made_in_tasks_sized_by_inspections(model, sized):
     assert build_failure_features(model).count() == 300
     assert sized == [300]
+
+
+def test_on_time_rates_are_made_in_tasks_sized_by_inspections(model, sized):
+    assert technician_on_time_rate(model).selectExpr("sum(Inspections)").first()[0] == 300
+    assert sized == [300]
