@@ -18,7 +18,7 @@ from ..operators import accounts as K
 from ..operators import history as H
 from ..schema import EQUIPMENT, RELATIONSHIPS, TABLES
 from ..sources import csv as C
-from ..sources.store import append, current_snapshot, new_id, publish, read_published, table_path
+from ..sources.store import append, current_snapshot, new_id, publish, read_published, table_path, write_step
 
 PARENTS_FIRST = ("technicians", "customers", "sites", "training_sessions", "equipment", "incidents", "inspections")
 
@@ -39,7 +39,8 @@ def import_acquired_company(ours: Model, theirs: Model, location: str) -> DataFr
     taken = K.shift_keys_apart(ours, theirs)
     for name in TABLES:
         publish(ours.table(name).unionByName(taken.table(name)), location, name)
-    return K.count_links(published_model(ours.customers.sparkSession, location))
+    both = published_model(ours.customers.sparkSession, location)
+    return write_step(K.count_links(both), f"{location}/links/{new_id()}", max(both.table(name).count() for name in TABLES))
 
 
 def merge_duplicate_accounts(m: Model, location: str) -> DataFrame:

@@ -11,6 +11,7 @@ from fixture import frames
 from fieldcheck.operators.inspections import sample_inspections_for_audit
 from fieldcheck.operators.reliability import build_failure_features
 from fieldcheck.operators.timeliness import technician_on_time_rate
+from fieldcheck.plans.integration import import_acquired_company
 from fieldcheck.sources import store
 
 
@@ -58,3 +59,9 @@ def test_failure_features_are_made_in_tasks_sized_by_inspections(model, sized):
 def test_on_time_rates_are_made_in_tasks_sized_by_inspections(model, sized):
     assert technician_on_time_rate(model).selectExpr("sum(Inspections)").first()[0] == 300
     assert sized == [300]
+
+
+def test_links_of_both_companies_are_counted_in_tasks_sized_by_their_largest_table(model, sized, scratch):
+    links = import_acquired_company(model, model, os.path.join(scratch, uuid.uuid4().hex))
+    assert links.where("ChildTable = 'inspections' and ParentTable = 'equipment'").first()["LinkedRows"] == 600
+    assert sized == [600]
